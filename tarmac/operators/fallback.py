@@ -1,0 +1,45 @@
+"""Fallback joins: attach the narrowest available evidence row to each request.
+
+Each step left-joins one struct per grain on that grain's keys, and the first
+non-null *struct* wins, so a matched group with a null field never borrows the
+field from a wider grain. The evidence tables are bounded by the code domain
+(carriers x airports x 12 months), not by the fact data, so adaptive execution
+turns these joins into broadcast joins once it has measured them; beyond its
+size threshold they fall back to sort-merge joins.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def fallback_join(requests: DataFrame, evidence: DataFrame, steps, payload,
+                  out: str = "match", step_name: str = "step",
+                  request_keys: dict | None = None) -> DataFrame:
+    """Left-join ``evidence`` to ``requests`` along ``steps`` and keep the first hit.
+
+    ``steps`` is a sequence of ``(name, filter_column_value, key_columns)``:
+    the evidence rows with ``grain == filter_column_value`` are matched on
+    ``key_columns``. ``payload`` names the evidence columns carried in the
+    struct ``out``; ``step_name`` is added inside the struct. ``request_keys``
+    maps an evidence key column to the request column holding its value.
+    """
+    request_keys = request_keys or {}
+    result = requests
+    picks = []
+    for i, (name, grain_value, keys) in enumerate(steps):
+        alias = f"_fb_{out}_{i}"
+        side = evidence.where(F.col("grain") == grain_value).select(
+            *[F.col(k).alias(f"{alias}_{k}") for k in keys],
+            F.struct(F.lit(name).alias(step_name), *[F.col(c) for c in payload]).alias(alias),
+        )
+        if keys:
+            cond = [F.col(request_keys.get(k, k)) == F.col(f"{alias}_{k}") for k in keys]
+            result = result.join(side, on=cond, how="left")
+        else:
+            # The keyless step is a single overall row: broadcast it to every request.
+            result = result.join(F.broadcast(side.limit(1)), on=F.lit(True), how="left")
+        result = result.drop(*[f"{alias}_{k}" for k in keys])
+        picks.append(alias)
+    return result.withColumn(out, F.coalesce(*[F.col(p) for p in picks])).drop(*picks)
