@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 import math
 from pathlib import Path
 
@@ -32,6 +33,8 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if isinstance(v, bool):
         return v
+    if isinstance(v, decimal.Decimal):
+        return float(v)
     if isinstance(v, int):
         return float(v)
     return v
