@@ -108,6 +108,19 @@ def with_class_weights(train: DataFrame, label: str, weight_col: str = "weight")
     return train.join(F.broadcast(weights), on=label, how="left")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a training input at least one partition per core.
+
+    Tree and gradient training parallelise over input partitions; a small
+    input read from one file would otherwise train on a single task. Inputs
+    that already have more partitions are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def feature_pipeline(categorical, numeric, prefix: str = "") -> list:
     """One-hot codes (sorted training values; unseen codes all zero) and
     standardised numerics, assembled into ``features``."""
@@ -125,10 +138,14 @@ def feature_pipeline(categorical, numeric, prefix: str = "") -> list:
 
 
 def forest(label: str, num_trees: int = 200, max_depth: int = 20, min_instances: int = 1,
-           seed: int = 42, weight_col: str | None = None) -> RandomForestClassifier:
+           seed: int = 42, weight_col: str | None = None,
+           node_memory_mb: int = 256) -> RandomForestClassifier:
+    """A random forest; ``node_memory_mb`` bounds the split statistics one
+    pass over the data gathers, so a larger budget means fewer passes per
+    tree level (the trees themselves do not change)."""
     rf = RandomForestClassifier(labelCol=label, featuresCol="features", numTrees=num_trees,
                                 maxDepth=max_depth, minInstancesPerNode=min_instances, seed=seed,
-                                cacheNodeIds=True, maxMemoryInMB=1024)
+                                cacheNodeIds=True, maxMemoryInMB=node_memory_mb)
     if weight_col:
         rf = rf.setWeightCol(weight_col)
     return rf
@@ -144,16 +161,21 @@ def train_monthly_model(train: DataFrame, balanced: bool = True, num_trees: int
         rows, weight_col = with_class_weights(rows, MONTHLY_LABEL), "weight"
     stages = feature_pipeline(MONTHLY_CATEGORICAL, MONTHLY_NUMERIC) + [
         forest(MONTHLY_LABEL, num_trees, max_depth, min_instances, seed, weight_col)]
-    return Pipeline(stages=stages).fit(rows)
+    rows = spread(rows).cache()
+    model = Pipeline(stages=stages).fit(rows)
+    rows.unpersist()
+    return model
 
 
 def train_departure_forest(train: DataFrame, num_trees: int = 200, max_depth: int = 20,
                            min_instances: int = 10, seed: int = 42) -> PipelineModel:
     """Balanced random forest for 15-minute departure delays."""
-    rows = with_class_weights(_departure_rows(train), DEPARTURE_LABEL)
+    rows = spread(with_class_weights(_departure_rows(train), DEPARTURE_LABEL)).cache()
     stages = feature_pipeline(DEPARTURE_CATEGORICAL, DEPARTURE_NUMERIC) + [
         forest(DEPARTURE_LABEL, num_trees, max_depth, min_instances, seed, "weight")]
-    return Pipeline(stages=stages).fit(rows)
+    model = Pipeline(stages=stages).fit(rows)
+    rows.unpersist()
+    return model
 
 
 def train_departure_baseline(train: DataFrame, max_iter: int = 1000) -> PipelineModel:
@@ -162,7 +184,7 @@ def train_departure_baseline(train: DataFrame, max_iter: int = 1000) -> Pipeline
     The L2 penalty approximates a unit-strength penalty on the summed loss:
     ``regParam = 1 / sum(weights)``, on standardised features.
     """
-    rows = with_class_weights(_departure_rows(train), DEPARTURE_LABEL).cache()
+    rows = spread(with_class_weights(_departure_rows(train), DEPARTURE_LABEL)).cache()
     total_weight = rows.agg(F.sum("weight")).first()[0] or 1.0
     lr = LogisticRegression(labelCol=DEPARTURE_LABEL, featuresCol="features", weightCol="weight",
                             maxIter=max_iter, regParam=1.0 / total_weight, standardization=False)

@@ -24,6 +24,7 @@ from tarmac.operators import scoring as S
 from tarmac.operators import weather as W
 from tarmac.plans import assessment as A
 from tarmac.plans import dashboard as D
+from tarmac.plans import registry
 from tarmac.session import run_folder
 from tarmac.sources import sinks
 from tarmac.sources import tables as T
@@ -319,13 +320,22 @@ def split_stratified(spark, folder):
     return M.split_stratified(_departures(spark, folder), "delayed", 0.2, 42)
 
 
-def fit_monthly_model(spark, folder, balanced: bool = True) -> tuple[PipelineModel, DataFrame]:
-    """Train on the pre-2025 rows, save with its encoders and load the saved copy."""
+def _monthly_model_path(spark, folder, balanced: bool = True) -> str:
+    return registry.model_path(spark, "monthly_forest", T.table_path(folder, "delay_causes"),
+                               f"balanced={balanced}")
+
+
+def train_monthly(spark, folder, balanced: bool = True) -> tuple[PipelineModel, DataFrame]:
+    """Train on the pre-2025 rows, save with its encoders and reload the saved copy."""
     split = M.split_by_time(history(spark, folder)).cache()
     model = M.train_monthly_model(split.where(F.col("split") == "train"), balanced=balanced)
-    path = run_folder(spark, "monthly_model")
-    sinks.save_model(model, path)
-    return sinks.load_model(path), split
+    return registry.register(spark, model, _monthly_model_path(spark, folder, balanced)), split
+
+
+def fit_monthly_model(spark, folder, balanced: bool = True) -> PipelineModel:
+    """The monthly model trained on this input: loaded when registered, else trained."""
+    path = _monthly_model_path(spark, folder, balanced)
+    return registry.load_or_fit(spark, path, lambda: train_monthly(spark, folder, balanced)[0])
 
 
 def _metrics(model, split, label, numeric):
@@ -338,7 +348,7 @@ def _metrics(model, split, label, numeric):
 
 
 def train_monthly_model(spark, folder):
-    model, split = fit_monthly_model(spark, folder)
+    model, split = train_monthly(spark, folder)
     return _metrics(model, split, "is_delay_heavy", M.MONTHLY_NUMERIC)
 
 
@@ -349,34 +359,38 @@ def _departure_split(spark, folder):
 def train_departure_baseline(spark, folder):
     split = _departure_split(spark, folder)
     model = M.train_departure_baseline(split.where(F.col("split") == "train"))
-    sinks.save_model(model, run_folder(spark, "departure_baseline"))
+    path = registry.model_path(spark, "departure_baseline", T.table_path(folder, "flights"))
+    model = registry.register(spark, model, path)
     return _metrics(model, split, "delayed", M.DEPARTURE_NUMERIC)
 
 
-def fit_departure_forest(spark, folder):
+def _forest_path(spark, folder) -> str:
+    return registry.model_path(spark, "departure_forest", T.table_path(folder, "flights"))
+
+
+def train_forest(spark, folder) -> tuple[PipelineModel, DataFrame]:
     split = _departure_split(spark, folder)
     model = M.train_departure_forest(split.where(F.col("split") == "train"))
-    sinks.save_model(model, run_folder(spark, "departure_forest"))
-    return model, split
+    return registry.register(spark, model, _forest_path(spark, folder)), split
 
 
 def train_departure_forest(spark, folder):
-    model, split = fit_departure_forest(spark, folder)
+    model, split = train_forest(spark, folder)
     return _metrics(model, split, "delayed", M.DEPARTURE_NUMERIC)
 
 
 def top_features(spark, folder):
-    model, _ = fit_departure_forest(spark, folder)
+    model = registry.load_or_fit(spark, _forest_path(spark, folder),
+                                 lambda: train_forest(spark, folder)[0])
     return M.top_features(spark, model, k=15)
 
 
 def grouped_importances(spark, folder):
-    model, _ = fit_monthly_model(spark, folder)
-    return M.grouped_importances(spark, model)
+    return M.grouped_importances(spark, fit_monthly_model(spark, folder))
 
 
 def predict_delay(spark, folder):
-    model, split = fit_monthly_model(spark, folder)
+    model = fit_monthly_model(spark, folder)
     hist = history(spark, folder)
     inputs = C.estimate_arrivals(known(spark, folder, hist), H.arrival_medians(hist))
     return M.predict_delay(model, inputs).select("request_id", "arr_flights", "prediction",
@@ -384,14 +398,14 @@ def predict_delay(spark, folder):
 
 
 def analyze_scenarios(spark, folder):
-    model, _ = fit_monthly_model(spark, folder)
+    model = fit_monthly_model(spark, folder)
     ev = evidence(spark, folder)
     return A.analyze_scenarios(T.read_requests(spark, folder), ev, model)
 
 
 def assess_risk(spark, folder):
     """The flagship: every accepted, known request assessed with all layers."""
-    model, _ = fit_monthly_model(spark, folder)
+    model = fit_monthly_model(spark, folder)
     ev = evidence(spark, folder)
     assessed = A.assess_risk(T.read_requests(spark, folder), ev, model)
     return assessed.select("request_id", "carrier", "airport", "month", "arr_flights",

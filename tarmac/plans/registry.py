@@ -1,0 +1,61 @@
+"""Fitted models stored under the shared work folder, keyed by their training input.
+
+A training job saves its model here; scoring jobs load the model trained on
+the same input instead of fitting again. The key combines the model name,
+its parameters, and the path, size and modification time of the input
+table, so new input data means a new model.
+"""
+
+from __future__ import annotations
+
+import hashlib
+import uuid
+from collections.abc import Callable
+
+from pyspark.ml import PipelineModel
+from pyspark.sql import SparkSession
+
+from tarmac.session import work_root
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def input_signature(spark: SparkSession, path: str) -> str:
+    fs, hpath = _fs(spark, path)
+    status = fs.getFileStatus(hpath)
+    return f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}"
+
+
+def model_path(spark: SparkSession, name: str, input_path: str, params: str = "") -> str:
+    digest = hashlib.sha256(f"{name}|{params}|{input_signature(spark, input_path)}".encode())
+    return f"{work_root(spark)}/tarmac/models/{name}/{digest.hexdigest()[:24]}"
+
+
+def register(spark: SparkSession, model: PipelineModel, path: str) -> PipelineModel:
+    """Save ``model`` and return the copy read back from storage.
+
+    The model is written aside and renamed to ``path``, so readers never see
+    a half-written model. A model already registered at ``path`` (same
+    input, same parameters) is left in place, and this run's copy stays
+    beside it.
+    """
+    staging = f"{path}.run-{uuid.uuid4().hex}"
+    model.write().save(staging)
+    fs, target = _fs(spark, path)
+    if not fs.exists(target):
+        _, source = _fs(spark, staging)
+        if fs.rename(source, target):
+            return PipelineModel.load(path)
+    return PipelineModel.load(staging)
+
+
+def load_or_fit(spark: SparkSession, path: str, fit: Callable[[], PipelineModel]) -> PipelineModel:
+    """The registered model at ``path``; fitted and registered first if absent."""
+    fs, target = _fs(spark, f"{path}/metadata")
+    if fs.exists(target):
+        return PipelineModel.load(path)
+    return register(spark, fit(), path)

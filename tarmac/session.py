@@ -20,9 +20,16 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str | None = None, app_name: str = "tarmac",
-                  shuffle_partitions: int | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs assume."""
+                  shuffle_partitions: int | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
+    """Create (or reuse) a session with the settings the jobs assume.
+
+    ``driver_memory`` matters in local mode, where the tasks run inside the
+    driver JVM; it only takes effect when this call starts the JVM.
+    """
     builder = SparkSession.builder.appName(app_name)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     if master:
         builder = builder.master(master)
     for key, value in RECOMMENDED_CONF.items():

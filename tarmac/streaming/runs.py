@@ -53,7 +53,7 @@ def flight_evidence_stream(spark: SparkSession, folder: str):
 
 
 def assess_request_stream(spark: SparkSession, folder: str):
-    model, _ = J.fit_monthly_model(spark, folder)
+    model = J.fit_monthly_model(spark, folder)
     evidence = J.evidence(spark, folder).persist()
     root = run_folder(spark, "assess_stream")
     schema = _schema(spark, folder, "scenario_requests")
