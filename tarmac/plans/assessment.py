@@ -42,6 +42,10 @@ class Evidence:
             df.persist()
         return self
 
+    def unpersist(self) -> None:
+        for df in (self.profiles, self.medians, self.flights, self.weather):
+            df.unpersist()
+
 
 def build_evidence(history: DataFrame, flights: DataFrame, weather_obs: DataFrame,
                    overrides: DataFrame) -> Evidence:

@@ -335,7 +335,11 @@ def train_monthly(spark, folder, balanced: bool = True) -> tuple[PipelineModel,
 def fit_monthly_model(spark, folder, balanced: bool = True) -> PipelineModel:
     """The monthly model trained on this input: loaded when registered, else trained."""
     path = _monthly_model_path(spark, folder, balanced)
-    return registry.load_or_fit(spark, path, lambda: train_monthly(spark, folder, balanced)[0])
+    def fit():
+        model, split = train_monthly(spark, folder, balanced)
+        split.unpersist()
+        return model
+    return registry.load_or_fit(spark, path, fit)
 
 
 def _metrics(model, split, label, numeric):
@@ -349,7 +353,9 @@ def _metrics(model, split, label, numeric):
 
 def train_monthly_model(spark, folder):
     model, split = train_monthly(spark, folder)
-    return _metrics(model, split, "is_delay_heavy", M.MONTHLY_NUMERIC)
+    metrics = _metrics(model, split, "is_delay_heavy", M.MONTHLY_NUMERIC)
+    split.unpersist()
+    return metrics
 
 
 def _departure_split(spark, folder):
@@ -361,7 +367,9 @@ def train_departure_baseline(spark, folder):
     model = M.train_departure_baseline(split.where(F.col("split") == "train"))
     path = registry.model_path(spark, "departure_baseline", T.table_path(folder, "flights"))
     model = registry.register(spark, model, path)
-    return _metrics(model, split, "delayed", M.DEPARTURE_NUMERIC)
+    metrics = _metrics(model, split, "delayed", M.DEPARTURE_NUMERIC)
+    split.unpersist()
+    return metrics
 
 
 def _forest_path(spark, folder) -> str:
@@ -376,12 +384,17 @@ def train_forest(spark, folder) -> tuple[PipelineModel, DataFrame]:
 
 def train_departure_forest(spark, folder):
     model, split = train_forest(spark, folder)
-    return _metrics(model, split, "delayed", M.DEPARTURE_NUMERIC)
+    metrics = _metrics(model, split, "delayed", M.DEPARTURE_NUMERIC)
+    split.unpersist()
+    return metrics
 
 
 def top_features(spark, folder):
-    model = registry.load_or_fit(spark, _forest_path(spark, folder),
-                                 lambda: train_forest(spark, folder)[0])
+    def fit():
+        model, split = train_forest(spark, folder)
+        split.unpersist()
+        return model
+    model = registry.load_or_fit(spark, _forest_path(spark, folder), fit)
     return M.top_features(spark, model, k=15)
 
 

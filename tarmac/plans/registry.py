@@ -36,7 +36,7 @@ def model_path(spark: SparkSession, name: str, input_path: str, params: str = ""
 
 
 def register(spark: SparkSession, model: PipelineModel, path: str) -> PipelineModel:
-    """Save ``model`` and return the copy read back from storage.
+    """Save ``model`` for later jobs and return it.
 
     The model is written aside and renamed to ``path``, so readers never see
     a half-written model. A model already registered at ``path`` (same
@@ -48,9 +48,8 @@ def register(spark: SparkSession, model: PipelineModel, path: str) -> PipelineMo
     fs, target = _fs(spark, path)
     if not fs.exists(target):
         _, source = _fs(spark, staging)
-        if fs.rename(source, target):
-            return PipelineModel.load(path)
-    return PipelineModel.load(staging)
+        fs.rename(source, target)
+    return model
 
 
 def load_or_fit(spark: SparkSession, path: str, fit: Callable[[], PipelineModel]) -> PipelineModel:

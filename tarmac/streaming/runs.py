@@ -60,6 +60,7 @@ def assess_request_stream(spark: SparkSession, folder: str):
     _twice(lambda: S.assess_stream(
         S.file_stream(spark, folder, "scenario_requests.parquet", schema),
         evidence, model, f"{root}/log", f"{root}/checkpoint"))
+    evidence.unpersist()
     return spark.read.parquet(f"{root}/log").drop("batch_id").select(
         "id", "carrier", "airport", "month", "arr_flights", "prediction", "prediction_label",
         "delay_probability", "final_risk_score", F.col("created_at"))
