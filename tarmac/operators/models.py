@@ -129,7 +129,9 @@ def feature_pipeline(categorical, numeric, prefix: str = "") -> list:
     return [
         StringIndexer(inputCols=list(categorical), outputCols=idx, handleInvalid="keep",
                       stringOrderType="alphabetAsc"),
-        OneHotEncoder(inputCols=idx, outputCols=ohe, dropLast=True, handleInvalid="keep"),
+        # The indexer puts unseen codes in one extra last category; dropping the
+        # last slot leaves them all zero.
+        OneHotEncoder(inputCols=idx, outputCols=ohe, dropLast=True),
         VectorAssembler(inputCols=list(numeric), outputCol=f"{prefix}numeric_raw"),
         StandardScaler(inputCol=f"{prefix}numeric_raw", outputCol=f"{prefix}numeric",
                        withMean=True, withStd=True),

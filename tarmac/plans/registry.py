@@ -30,8 +30,13 @@ def input_signature(spark: SparkSession, path: str) -> str:
     return f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}"
 
 
+# Bumped whenever the feature encoding changes, so older models are not reused.
+FORMAT = 2
+
+
 def model_path(spark: SparkSession, name: str, input_path: str, params: str = "") -> str:
-    digest = hashlib.sha256(f"{name}|{params}|{input_signature(spark, input_path)}".encode())
+    key = f"{name}|{FORMAT}|{params}|{input_signature(spark, input_path)}"
+    digest = hashlib.sha256(key.encode())
     return f"{work_root(spark)}/tarmac/models/{name}/{digest.hexdigest()[:24]}"
 
 
