@@ -46,8 +46,17 @@ def zero_fill(col: Column | str) -> Column:
     return F.coalesce(nan_to_null(col), F.lit(0.0))
 
 
-def lenient_number(col: Column | str) -> Column:
-    """Read feed text as a double: trim, delete every '+', else null."""
+def number_text(col: Column | str) -> Column:
+    """Feed text prepared for parsing: white space trimmed at both ends, every '+' deleted."""
     c = F.col(col) if isinstance(col, str) else col
-    text = F.regexp_replace(F.regexp_replace(c, r"(?U)\s", ""), r"\+", "")
+    return F.replace(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""), F.lit("+"), F.lit(""))
+
+
+def parse_number(text: Column) -> Column:
+    """A prepared text as a double when it is a decimal number, else null."""
     return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
+
+
+def lenient_number(col: Column | str) -> Column:
+    """Read feed text as a double: trim, delete every '+', else null."""
+    return parse_number(number_text(col))

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.config import CEILING_COVERS, REFERENCE_YEAR, THUNDER_CODE, WINTER_CODES
-from tarmac.functions import contains_any, lenient_number, normalize_code, round_half_even
+from tarmac.functions import contains_any, normalize_code, round_half_even
+from tarmac.functions.numeric import number_text, parse_number
 from tarmac.sources.tables import WEATHER_COLUMNS, select_named
 
 PROFILE_MEASURES = ("observations", "avg_visibility_miles", "avg_wind_speed_kt", "max_gust_kt",
@@ -26,14 +27,15 @@ def clean_weather_observations(raw: DataFrame, year: int = REFERENCE_YEAR) -> Da
     df = select_named(raw, WEATHER_COLUMNS, "weather_obs")
     station = normalize_code("station")
     valid = F.try_to_timestamp(F.col("valid"), F.lit("yyyy-MM-dd HH:mm"))
-    kept = df.select(station.alias("station"), valid.alias("valid"), *WEATHER_COLUMNS[2:]) \
+    numbers = ("tmpf", "sknt", "gust", "vsby", "p01i", "skyl1")
+    kept = df.select(station.alias("station"), valid.alias("valid"),
+                     *[number_text(c).alias(c) for c in numbers], "skyc1", "wxcodes", "metar") \
         .where((F.col("station") != "") & F.col("valid").isNotNull()
                & (F.year("valid") == year))
-    return kept.select(
-        "station", "valid",
-        *[lenient_number(c).alias(c) for c in ("tmpf", "sknt", "gust", "vsby", "p01i", "skyl1")],
-        "skyc1", "wxcodes", "metar",
-    )
+    # The prepared texts are separate columns, so each is cleaned once and
+    # then tested and cast.
+    return kept.select("station", "valid", *[parse_number(F.col(c)).alias(c) for c in numbers],
+                       "skyc1", "wxcodes", "metar")
 
 
 def weather_profiles(observations: DataFrame, year: int = REFERENCE_YEAR) -> DataFrame:

@@ -7,7 +7,7 @@ _NUMBER = "'^-?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][-+]?[0-9]+)?$'"
 
 
 def _lenient(expr: str) -> str:
-    text = f"replace(regexp_replace({expr}, '\\s', '', 'g'), '+', '')"
+    text = f"replace(regexp_replace({expr}, '^\\s+|\\s+$', '', 'g'), '+', '')"
     return f"CASE WHEN regexp_matches({text}, {_NUMBER}) THEN TRY_CAST({text} AS DOUBLE) END"
 
 

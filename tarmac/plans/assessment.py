@@ -46,6 +46,21 @@ class Evidence:
         for df in (self.profiles, self.medians, self.flights, self.weather):
             df.unpersist()
 
+    def materialize(self) -> "Evidence":
+        """Write each evidence table once to the checkpoint folder and read it from there.
+
+        Every request join reads the evidence several times (one join per
+        fallback step); a reliable checkpoint computes each table once,
+        survives lost executors and cuts the lineage back to the fact scans.
+        The tables are bounded by the code domain, so the write is small.
+        """
+        return Evidence(history=self.history,
+                        profiles=self.profiles.checkpoint(),
+                        medians=self.medians.checkpoint(),
+                        flights=self.flights.checkpoint(),
+                        weather=self.weather.checkpoint(),
+                        overrides=self.overrides)
+
 
 def build_evidence(history: DataFrame, flights: DataFrame, weather_obs: DataFrame,
                    overrides: DataFrame) -> Evidence:

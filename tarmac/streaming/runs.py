@@ -54,13 +54,12 @@ def flight_evidence_stream(spark: SparkSession, folder: str):
 
 def assess_request_stream(spark: SparkSession, folder: str):
     model = J.fit_monthly_model(spark, folder)
-    evidence = J.evidence(spark, folder).persist()
+    evidence = J.evidence(spark, folder)
     root = run_folder(spark, "assess_stream")
     schema = _schema(spark, folder, "scenario_requests")
     _twice(lambda: S.assess_stream(
         S.file_stream(spark, folder, "scenario_requests.parquet", schema),
         evidence, model, f"{root}/log", f"{root}/checkpoint"))
-    evidence.unpersist()
     return spark.read.parquet(f"{root}/log").drop("batch_id").select(
         "id", "carrier", "airport", "month", "arr_flights", "prediction", "prediction_label",
         "delay_probability", "final_risk_score", F.col("created_at"))

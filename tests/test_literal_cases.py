@@ -212,3 +212,12 @@ def test_flight_risk_levels(spark):
     assert (got[1].level, got[1].drivers) == ("Moderate", ["delay_rate"])
     assert (got[2].level, got[2].drivers) == ("Low", ["no_signal"])
     assert (got[3].level, got[3].points, got[3].drivers) == ("Unknown", None, ["unavailable"])
+
+
+def test_lenient_numbers(spark):
+    from tarmac.functions import lenient_number
+    cases = [(" 12 ", 12.0), ("+5", 5.0), ("10+", 10.0), ("1 2", None), ("M", None), ("", None),
+             ("NaN", None), ("1d", None), ("-0.25", -0.25), ("\t3.5", 3.5), ("VRB", None)]
+    df = spark.createDataFrame([(t,) for t, _ in cases], "t string")
+    got = [r.v for r in df.select(lenient_number("t").alias("v")).collect()]
+    assert got == [v for _, v in cases]
