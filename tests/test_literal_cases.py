@@ -136,6 +136,7 @@ def _requests(spark, rows):
 
 
 def test_validation_first_failure(spark):
+    # Made-up requests covering each validation rule.
     cases = [("UA", "ORD", "40", "month_out_of_range", None),
              ("ua ", "\tord", " 07", None, 7), ("UA", "ORD", "+5", None, 5),
              ("UA", "ORD", "7.0", "invalid_month", None), ("UA", "ORD", "１", None, 1),
@@ -152,6 +153,7 @@ def test_validation_first_failure(spark):
 
 
 def test_known_codes_report_both_failures(spark):
+    # Made-up history codes and requests.
     history = spark.createDataFrame([("AA", "CLT"), ("UA", "ORD")], "carrier string, airport string")
     req = Q.accepted_requests(_requests(spark, [("ZZ", "XXX", "6"), ("AA", "XXX", "12"),
                                                 ("AA", "ORD", "1")]))
