@@ -46,20 +46,22 @@ class Evidence:
         for df in (self.profiles, self.medians, self.flights, self.weather):
             df.unpersist()
 
-    def materialize(self) -> "Evidence":
-        """Write each evidence table once to the checkpoint folder and read it from there.
+    def materialize(self, folder: str) -> "Evidence":
+        """Write each evidence table once under ``folder`` and read it back.
 
         Every request join reads the evidence several times (one join per
-        fallback step); a reliable checkpoint computes each table once,
-        survives lost executors and cuts the lineage back to the fact scans.
-        The tables are bounded by the code domain, so the write is small.
+        fallback step). Written Parquet is computed once, survives lost
+        executors, cuts the lineage back to the fact scans, and carries file
+        sizes the planner uses to broadcast it. The tables are bounded by the
+        code domain, so the writes are small.
         """
-        return Evidence(history=self.history,
-                        profiles=self.profiles.checkpoint(),
-                        medians=self.medians.checkpoint(),
-                        flights=self.flights.checkpoint(),
-                        weather=self.weather.checkpoint(),
-                        overrides=self.overrides)
+        spark = self.profiles.sparkSession
+        tables = {}
+        for name in ("profiles", "medians", "flights", "weather"):
+            path = f"{folder}/{name}"
+            getattr(self, name).write.mode("overwrite").parquet(path)
+            tables[name] = spark.read.parquet(path)
+        return Evidence(history=self.history, overrides=self.overrides, **tables)
 
 
 def build_evidence(history: DataFrame, flights: DataFrame, weather_obs: DataFrame,

@@ -25,7 +25,7 @@ from tarmac.operators import weather as W
 from tarmac.plans import assessment as A
 from tarmac.plans import dashboard as D
 from tarmac.plans import registry
-from tarmac.session import run_folder, work_root
+from tarmac.session import run_folder
 from tarmac.sources import sinks
 from tarmac.sources import tables as T
 
@@ -49,11 +49,11 @@ def known(spark: SparkSession, folder: str, hist: DataFrame | None = None) -> Da
 
 
 def evidence(spark: SparkSession, folder: str) -> A.Evidence:
-    """All evidence tables, each computed once and checkpointed."""
-    work_root(spark)
+    """All evidence tables, each computed once and written to the work folder."""
     return A.build_evidence(history(spark, folder), T.read_flights(spark, folder),
                             T.read_weather_obs(spark, folder),
-                            T.read_station_overrides(spark, folder)).materialize()
+                            T.read_station_overrides(spark, folder)).materialize(
+                                run_folder(spark, "evidence"))
 
 
 def flight_evidence_table(spark: SparkSession, folder: str) -> DataFrame:
