@@ -27,7 +27,7 @@ def fallback_join(requests: DataFrame, evidence: DataFrame, steps, payload,
     """
     request_keys = request_keys or {}
     result = requests
-    picks = []
+    picks, helper_keys = [], []
     for i, (name, grain_value, keys) in enumerate(steps):
         alias = f"_fb_{out}_{i}"
         side = evidence.where(F.col("grain") == grain_value).select(
@@ -40,6 +40,9 @@ def fallback_join(requests: DataFrame, evidence: DataFrame, steps, payload,
         else:
             # The keyless step is a single overall row: broadcast it to every request.
             result = result.join(F.broadcast(side.limit(1)), on=F.lit(True), how="left")
-        result = result.drop(*[f"{alias}_{k}" for k in keys])
         picks.append(alias)
-    return result.withColumn(out, F.coalesce(*[F.col(p) for p in picks])).drop(*picks)
+        helper_keys.extend(f"{alias}_{k}" for k in keys)
+    # One projection at the end keeps the plan short: the request columns and
+    # the first matching struct.
+    return result.select(*[F.col(c) for c in requests.columns],
+                         F.coalesce(*[F.col(p) for p in picks]).alias(out))
