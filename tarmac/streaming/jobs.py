@@ -15,7 +15,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.operators import flights as FL
 from tarmac.operators import reports as R
-from tarmac.operators import requests as Q
 from tarmac.plans import assessment as A
 from tarmac.streaming.sinks import append_once, overwrite_snapshot
 
