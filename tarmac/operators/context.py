@@ -40,12 +40,14 @@ def history_baselines(context: DataFrame, profiles: DataFrame) -> DataFrame:
             *[F.col(k).alias(f"_{name}_{k}") for k in keys],
             F.col("records").alias(f"_{name}_records"),
             F.col("delay_rate").alias(f"{name}_delay_rate"))
-        out = out.join(side, on=[F.col(k) == F.col(f"_{name}_{k}") for k in keys], how="left") \
-            .drop(*[f"_{name}_{k}" for k in keys])
+        out = out.join(side, on=[F.col(k) == F.col(f"_{name}_{k}") for k in keys], how="left")
     rate_vs_month = round_half_even(F.col("delay_rate") - F.col("month_delay_rate"), 4)
-    return (out.withColumn("exact_records", F.coalesce(F.col("_exact_records"), F.lit(0)).cast("long"))
-            .withColumn("rate_vs_month", rate_vs_month)
-            .drop("_exact_records", "_month_records", "_airport_records", "_carrier_records"))
+    # One projection after the joins keeps the plan short.
+    return out.select(
+        *[F.col(c) for c in context.columns],
+        F.coalesce(F.col("_exact_records"), F.lit(0)).cast("long").alias("exact_records"),
+        *[F.col(f"{n}_delay_rate") for n in ("exact", "month", "airport", "carrier")],
+        rate_vs_month.alias("rate_vs_month"))
 
 
 def estimate_arrivals(requests: DataFrame, medians: DataFrame,

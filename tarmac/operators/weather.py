@@ -109,10 +109,10 @@ def weather_context(requests: DataFrame, overrides: DataFrame, profiles: DataFra
         side = profiles.select(F.col("station").alias(f"{alias}_station"),
                                F.col("month").alias(f"{alias}_month"), payload.alias(alias))
         out = out.join(side, (F.col(cand) == F.col(f"{alias}_station"))
-                       & (F.col("month") == F.col(f"{alias}_month")), "left") \
-            .drop(f"{alias}_station", f"{alias}_month")
+                       & (F.col("month") == F.col(f"{alias}_month")), "left")
         picks.append(alias)
-    return out.withColumn("weather", F.coalesce(*[F.col(p) for p in picks])).drop(*picks, "icao")
+    return out.select(*[F.col(c) for c in requests.columns],
+                      F.coalesce(*[F.col(p) for p in picks]).alias("weather"))
 
 
 def weather_pressure(weather: F.Column) -> F.Column:
