@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import near, quality, repeats, toxicity
+from tarmac.llm import markov, near, packing, quality, repeats, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def fold(key: str, folds: int) -> Column:
     """The fold of a row: its key's checksum modulo the number of folds."""
     return F.pmod(F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")), F.lit(folds))
@@ -52,3 +59,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     found = repeats.cut_repeats(table(spark, folder, "documents"), carry=["doc_id"])
     return found.select("row.doc_id", "n_words", "n_removed",
                         F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents cut into pieces that fill sequences of 4096 tokens with related texts."""
+    found = packing.pack(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), carry=["doc_id"])
+    return found.select("row.doc_id", *packing.PIECES)
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Likelihood of every document under a model of the documents outside the held-out fold."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    model = markov.learn_language(docs.where(fold("doc_id", 7) != 2))
+    return markov.score_language(docs, model, carry=["doc_id"]).select(
+        "row.doc_id", (fold("row.doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
