@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import markov, near, packing, quality, repeats, toxicity
+from tarmac.llm import licenses, markov, near, neighbours, packing, pages, pieces, quality, repeats, toxicity
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,3 +74,28 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     return markov.score_language(docs, model, carry=["doc_id"]).select(
         "row.doc_id", (fold("row.doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest neighbours of every fiftieth vector."""
+    return neighbours.nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    found = pages.extract_text(table(spark, folder, "pages"), carry=["page_id", "url"])
+    return found.select("row.page_id", "row.url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """A sampled segmentation of every document, and whether it decodes to the same text."""
+    vocabulary = tokenizer_file("piece_bpe_32k.model")
+    found = pieces.sample_pieces(table(spark, folder, "documents"), vocabulary, carry=["doc_id", "text"])
+    return found.select("row.doc_id", F.size("pieces").cast("long").alias("n_pieces"), F.xxhash64("pieces").alias("pieces_hash"),
+                        pieces.decode_pieces(vocabulary)("pieces").eqNullSafe(F.col("row.text")).alias("lossless"))
+
+
+def license_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The canonical digest of every document, and the licence whose text it is."""
+    found = licenses.match_licenses(table(spark, folder, "documents"), carry=["doc_id"])
+    return found.select("row.doc_id", "digest", "license")
