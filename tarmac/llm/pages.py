@@ -136,4 +136,4 @@ def extract_text(pages: DataFrame, url: str = "url", page: str = "html", carry:
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], ["row", "text"])
 
     joined = rows.join(templates, "host", "left").select("row", "html", "slots")
-    return joined.mapInArrow(extract, joined.select("row", F.lit("").alias("text")).schema)
+    return joined.mapInArrow(extract, joined.select("row", F.lit(None).cast("string").alias("text")).schema)

@@ -198,7 +198,7 @@ def sample_pieces(docs: DataFrame, vocabulary: str, key: Column | str = "doc_id"
                 yield pa.RecordBatch.from_arrays([part.column("row"), ids], ["row", "pieces"])
                 start = end
 
-    return rows.mapInArrow(run, rows.select("row", F.array(F.lit(0)).alias("pieces")).schema)
+    return rows.mapInArrow(run, rows.select("row", F.lit(None).cast("array<int>").alias("pieces")).schema)
 
 
 def decode_pieces(vocabulary: str):
