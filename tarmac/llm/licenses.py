@@ -56,7 +56,7 @@ KNOWN = {
 
 def canonical_digest(text: Column) -> Column:
     """Digest of a licence text without its copyright lines, case, punctuation and variant spellings."""
-    lines = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\s|©|\(c\)\s|all rights reserved)[^\n]*$", " ")
+    lines = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n(©]*(?:copyright[ \t]*(?:\(c\)|©|[0-9]{4}|<)|©|\(c\)[ \t]*[0-9]{4}|all rights reserved)[^\n]*$", " ")
     plain = F.concat(F.lit(" "), F.trim(F.regexp_replace(lines, r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
     spelled = plain
     for variant, usual in SPELLINGS.items():

@@ -31,10 +31,11 @@ from tarmac.llm.tables import by_part, stored
 
 WINDOW = 13
 ANCHOR = 6
-# Text that gives one hash range about two million anchors.
-BYTES_PER_PART = 48 << 20
+# Text that gives one hash range about a million anchors.
+BYTES_PER_PART = 24 << 20
 
 _POSTED = "part int, hashes binary, places binary, slots binary, ids array<long>, digests array<long>"
+_FOUND = "part int, ids array<long>, digests array<long>, found array<binary>"
 
 
 def _windows(texts: pa.Array) -> tuple[np.ndarray, ...]:
@@ -79,8 +80,8 @@ def _seeds(parts: int):
     return run
 
 
-def _matches(earlier: bool):
-    """Entries whose hash another document has too (``earlier``: one with a smaller id), by document."""
+def _matches(parts: int, earlier: bool):
+    """Entries whose hash another document has too (``earlier``: one with a smaller id), packed by document."""
     def run(batches):
         for rows in by_part(batches):
             unpack = lambda name, kind: [np.frombuffer(x, kind) for x in rows.column(name).to_pylist()]
@@ -98,18 +99,42 @@ def _matches(earlier: bool):
             found = order[found]
             found = found[np.argsort(doc[found], kind="stable")]
             names, first = np.unique(doc[found], return_index=True)
+            if not len(names):
+                continue
             values = places if earlier else hashes
-            packed = [values[x].tobytes() for x in np.split(found, first[1:])] if len(names) else []
-            yield pa.RecordBatch.from_arrays([pa.array(ids[names]), pa.array(digests[names]), pa.array(packed, pa.binary())],
-                                             ["doc_id", "digest", "found"])
+            packed = np.array([values[x].tobytes() for x in np.split(found, first[1:])], dtype=object)
+            home = digests[names] % parts
+            order = np.argsort(home, kind="stable")
+            homes, starts = np.unique(home[order], return_index=True)
+            bounds = pa.array(np.append(starts, len(order)).astype(np.int32))
+            own = names[order]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(homes.astype(np.int32)), *(pa.ListArray.from_arrays(bounds, x) for x in (
+                    pa.array(ids[own]), pa.array(digests[own]), pa.array(packed[order], pa.binary())))],
+                ["part", "ids", "digests", "found"])
     return run
 
 
+def _by_document(batches):
+    """One row per document with all that was found for it."""
+    for rows in by_part(batches):
+        ids, digests, found = (rows.column(c).combine_chunks().flatten() for c in ("ids", "digests", "found"))
+        ids, digests = ids.to_numpy(False), digests.to_numpy(False)
+        order = np.lexsort((digests, ids))
+        new = np.ones(len(order), dtype=bool)
+        new[1:] = (np.diff(ids[order]) != 0) | (np.diff(digests[order]) != 0)
+        starts = np.flatnonzero(new)
+        found = found.take(pa.array(order)).to_pylist()
+        joined = [b"".join(found[a:b]) for a, b in zip(starts, np.append(starts[1:], len(order)))]
+        yield pa.RecordBatch.from_arrays([pa.array(ids[order[starts]]), pa.array(digests[order[starts]]), pa.array(joined, pa.binary())],
+                                         ["doc_id", "digest", "found"])
+
+
 def _extensions(parts: int):
     def run(batches):
         for batch in W.slices(batches):
             anchors, _, text, at, words, starts = _windows(batch.column("text"))
-            shared = [np.frombuffer(b"".join(x), np.uint64) for x in batch.column("found").to_pylist()]
+            shared = [np.frombuffer(x, np.uint64) for x in batch.column("found").to_pylist()]
             bounds = np.searchsorted(text, np.arange(len(batch) + 1))
             keep = np.concatenate([np.isin(anchors[a:b], s) for a, b, s in zip(bounds[:-1], bounds[1:], shared)])
             anchors, text, at = anchors[keep], text[keep], at[keep]
@@ -129,7 +154,7 @@ def _cut(layout: bool):
                 if copy and len(words) >= WINDOW:
                     gone[:] = 1
                 elif found:
-                    starts = np.unique(np.frombuffer(b"".join(found), np.uint32))
+                    starts = np.unique(np.frombuffer(found, np.uint32))
                     gone[starts] += 1
                     np.subtract.at(gone, starts + WINDOW, 1)
                     gone = np.cumsum(gone)
@@ -179,8 +204,9 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", layout
 
     def matched(posted: DataFrame, earlier: bool, name: str) -> DataFrame:
         return stored(posted.repartition(parts, "part").sortWithinPartitions("part")
-                      .mapInArrow(_matches(earlier), "doc_id long, digest long, found binary")
-                      .groupBy("doc_id", "digest").agg(F.collect_list("found").alias("found")), name)
+                      .mapInArrow(_matches(parts, earlier), _FOUND)
+                      .repartition(parts, "part").sortWithinPartitions("part")
+                      .mapInArrow(_by_document, "doc_id long, digest long, found binary"), name)
 
     seeds = matched(held.mapInArrow(_seeds(parts), _POSTED), False, "shared_anchors")
     repeats = matched(held.join(seeds, ["doc_id", "digest"]).select("doc_id", "digest", "text", "found")
@@ -188,7 +214,7 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", layout
     copies = (rows.select("doc_id", "digest").join(first.withColumnRenamed("doc_id", "_first"), "digest")
               .where("doc_id > _first").select("doc_id", "digest").distinct())
     verdicts = repeats.select("doc_id", "digest", "found", F.lit(False).alias("copy")).unionByName(
-        copies.select("doc_id", "digest", F.lit(None).cast("array<binary>").alias("found"), F.lit(True).alias("copy")))
+        copies.select("doc_id", "digest", F.lit(None).cast("binary").alias("found"), F.lit(True).alias("copy")))
     joined = rows.join(verdicts, ["doc_id", "digest"], "left").select(
         "row", "text", "found", F.coalesce("copy", F.lit(False)).alias("copy"))
     kind = joined.select("row", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed"),
