@@ -27,7 +27,7 @@ LONGEST = 48            # letters of a word that are cut as one lattice
 NEVER = 0x110000        # stands where no piece may match
 SLICE = 4 << 20
 UNKNOWN = 1e-6          # probability of a character written as bytes
-FLATNESS = 0.5          # power that brings the pieces' probabilities nearer to each other
+FLATNESS = 0.3          # power on each path's probability; smaller draws more varied paths
 
 _P = 0x9E3779B97F4A7C15
 _P_INVERSE = pow(_P, -1, 1 << 64)
@@ -60,9 +60,9 @@ class Pieces:
                 texts.append(piece)
                 ids.append(i)
         self.longest = max(map(len, texts))
-        chance = np.array([(1.0 - min(0.0, model.get_score(i))) ** -FLATNESS for i in ids])
+        chance = np.array([1.0 / (1.0 - min(0.0, model.get_score(i))) for i in ids])
         self.chance = np.zeros(self.size + 1)  # the last one stands for "no piece"
-        self.chance[ids] = chance / chance.sum()
+        self.chance[ids] = (chance / chance.sum()) ** FLATNESS
         codes = [np.frombuffer(t.encode("utf-32-le"), "<u4").astype(np.uint64) for t in texts]
         power = _powers(_P, self.longest)
         keys = np.array([((c + np.uint64(1)) * power[: len(c)]).sum(dtype=np.uint64) for c in codes], dtype=np.uint64)
