@@ -46,3 +46,8 @@ def ascii_digits(col: Column | str) -> Column:
 def contains_any(col: Column, needles: list[str] | tuple[str, ...]) -> Column:
     """True when the text contains any of the substrings (null stays null)."""
     return reduce(lambda a, b: a | b, [col.contains(n) for n in needles])
+
+
+def utc_clock(column) -> F.Column:
+    """The time as a UTC clock shows it, so that date parts don't follow the session's zone."""
+    return F.to_utc_timestamp(column, F.current_timezone())

@@ -39,7 +39,7 @@ def fallback_join(requests: DataFrame, evidence: DataFrame, steps, payload,
             result = result.join(side, on=cond, how="left")
         else:
             # The keyless step is a single overall row: broadcast it to every request.
-            result = result.join(F.broadcast(side.limit(1)), on=F.lit(True), how="left")
+            result = result.join(F.broadcast(side), on=F.lit(True), how="left")
         picks.append(alias)
         helper_keys.extend(f"{alias}_{k}" for k in keys)
     # One projection at the end keeps the plan short: the request columns and

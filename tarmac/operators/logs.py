@@ -43,7 +43,7 @@ def search_predictions(log: DataFrame, as_of, airport: str | None = None, text:
                        window: str = "all") -> DataFrame:
     """Filter the whole log by airport, free text and age at ``as_of``.
 
-    No clock is read: age is measured from the explicit ``as_of``. A row
+    No clock is read: age is measured from the explicit ``as_of``, UTC if text. A row
     with no time, or saved after ``as_of``, passes the age test.
     """
     df = with_display_columns(log)
@@ -57,7 +57,8 @@ def search_predictions(log: DataFrame, as_of, airport: str | None = None, text:
     if window != "all":
         if window not in WINDOWS:
             raise ValueError(f"window must be one of {sorted(WINDOWS) + ['all']}")
-        since = F.lit(as_of).cast("timestamp") - F.expr(f"INTERVAL {WINDOWS[window]}")
+        at = F.to_timestamp(F.lit(f"{as_of}Z")) if isinstance(as_of, str) else F.lit(as_of)
+        since = at - F.expr(f"INTERVAL {WINDOWS[window]}")
         cond = cond & (F.col("created_at").isNull() | (F.col("created_at") >= since))
     return df.where(F.coalesce(cond, F.lit(False))).select(*SHOWN_COLUMNS)
 

@@ -108,17 +108,21 @@ def with_class_weights(train: DataFrame, label: str, weight_col: str = "weight")
     return train.join(F.broadcast(weights), on=label, how="left")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a training input at least one partition per core.
+# Tree bagging follows partitions and row order, so training inputs are always dealt alike.
+TRAINING_PARTITIONS = 16
+# Labelled rows that a departure model is fitted on at most, taken by row hash.
+MAX_TRAINING_ROWS = 100_000
 
-    Tree and gradient training parallelise over input partitions; a small
-    input read from one file would otherwise train on a single task. Inputs
-    that already have more partitions are left as they are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+
+def dealt(df: DataFrame) -> DataFrame:
+    """The rows in an order and partitioning that depend on their values alone."""
+    return df.repartition(TRAINING_PARTITIONS, *df.columns).sortWithinPartitions(*df.columns)
+
+
+def bounded(df: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
+    """About ``max_rows`` rows chosen by the hash of their values, or all if there are fewer."""
+    share = min(1.0, max_rows / max(1, df.count()))
+    return df if share == 1 else df.where(F.pmod(F.xxhash64(*df.columns), F.lit(1_000_000)) < int(share * 1_000_000))
 
 
 def feature_pipeline(categorical, numeric, prefix: str = "") -> list:
@@ -163,7 +167,7 @@ def train_monthly_model(train: DataFrame, balanced: bool = True, num_trees: int
         rows, weight_col = with_class_weights(rows, MONTHLY_LABEL), "weight"
     stages = feature_pipeline(MONTHLY_CATEGORICAL, MONTHLY_NUMERIC) + [
         forest(MONTHLY_LABEL, num_trees, max_depth, min_instances, seed, weight_col)]
-    rows = spread(rows).cache()
+    rows = dealt(rows).cache()
     model = Pipeline(stages=stages).fit(rows)
     rows.unpersist()
     return model
@@ -172,7 +176,7 @@ def train_monthly_model(train: DataFrame, balanced: bool = True, num_trees: int
 def train_departure_forest(train: DataFrame, num_trees: int = 200, max_depth: int = 20,
                            min_instances: int = 10, seed: int = 42) -> PipelineModel:
     """Balanced random forest for 15-minute departure delays."""
-    rows = spread(with_class_weights(_departure_rows(train), DEPARTURE_LABEL)).cache()
+    rows = dealt(with_class_weights(bounded(_departure_rows(train)), DEPARTURE_LABEL)).cache()
     stages = feature_pipeline(DEPARTURE_CATEGORICAL, DEPARTURE_NUMERIC) + [
         forest(DEPARTURE_LABEL, num_trees, max_depth, min_instances, seed, "weight")]
     model = Pipeline(stages=stages).fit(rows)
@@ -186,7 +190,7 @@ def train_departure_baseline(train: DataFrame, max_iter: int = 1000) -> Pipeline
     The L2 penalty approximates a unit-strength penalty on the summed loss:
     ``regParam = 1 / sum(weights)``, on standardised features.
     """
-    rows = spread(with_class_weights(_departure_rows(train), DEPARTURE_LABEL)).cache()
+    rows = dealt(with_class_weights(bounded(_departure_rows(train)), DEPARTURE_LABEL)).cache()
     total_weight = rows.agg(F.sum("weight")).first()[0] or 1.0
     lr = LogisticRegression(labelCol=DEPARTURE_LABEL, featuresCol="features", weightCol="weight",
                             maxIter=max_iter, regParam=1.0 / total_weight, standardization=False)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.config import CEILING_COVERS, REFERENCE_YEAR, THUNDER_CODE, WINTER_CODES
-from tarmac.functions import contains_any, normalize_code, round_half_even
+from tarmac.functions import contains_any, normalize_code, round_half_even, utc_clock
 from tarmac.functions.numeric import number_text, parse_number
 from tarmac.sources.tables import WEATHER_COLUMNS, select_named
 
@@ -26,12 +26,12 @@ def clean_weather_observations(raw: DataFrame, year: int = REFERENCE_YEAR) -> Da
     """Typed observations of ``year``: station and UTC time required, numbers lenient."""
     df = select_named(raw, WEATHER_COLUMNS, "weather_obs")
     station = normalize_code("station")
-    valid = F.try_to_timestamp(F.col("valid"), F.lit("yyyy-MM-dd HH:mm"))
+    valid = F.try_to_timestamp(F.concat("valid", F.lit(" +00:00")), F.lit("yyyy-MM-dd HH:mm XXX"))
     numbers = ("tmpf", "sknt", "gust", "vsby", "p01i", "skyl1")
     kept = df.select(station.alias("station"), valid.alias("valid"),
                      *[number_text(c).alias(c) for c in numbers], "skyc1", "wxcodes", "metar") \
         .where((F.col("station") != "") & F.col("valid").isNotNull()
-               & (F.year("valid") == year))
+               & (F.year(utc_clock("valid")) == year))
     # The prepared texts are separate columns, so each is cleaned once and
     # then tested and cast.
     return kept.select("station", "valid", *[parse_number(F.col(c)).alias(c) for c in numbers],
@@ -56,7 +56,7 @@ def weather_profiles(observations: DataFrame, year: int = REFERENCE_YEAR) -> Dat
         "winter_precip": contains_any(text, WINTER_CODES),
     }
     n = F.count(F.lit(1))
-    agg = observations.groupBy("station", F.month("valid").alias("month")).agg(
+    agg = observations.groupBy("station", F.month(utc_clock("valid")).alias("month")).agg(
         n.alias("observations"),
         round_half_even(F.avg(vsby), 1).alias("avg_visibility_miles"),
         round_half_even(F.avg(sknt), 1).alias("avg_wind_speed_kt"),

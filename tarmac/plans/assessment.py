@@ -32,49 +32,9 @@ class Evidence:
     history: DataFrame
     profiles: DataFrame
     medians: DataFrame
-    flights: DataFrame
-    weather: DataFrame
-    overrides: DataFrame
-
-    def persist(self) -> "Evidence":
-        """Keep the evidence in memory: several joins read each table."""
-        for df in (self.profiles, self.medians, self.flights, self.weather):
-            df.persist()
-        return self
-
-    def unpersist(self) -> None:
-        for df in (self.profiles, self.medians, self.flights, self.weather):
-            df.unpersist()
-
-    def materialize(self, folder: str) -> "Evidence":
-        """Write each evidence table once under ``folder`` and read it back.
-
-        Every request join reads the evidence several times (one join per
-        fallback step). Written Parquet is computed once, survives lost
-        executors, cuts the lineage back to the fact scans, and carries file
-        sizes the planner uses to broadcast it. The tables are bounded by the
-        code domain, so the writes are small.
-        """
-        spark = self.profiles.sparkSession
-        tables = {}
-        for name in ("profiles", "medians", "flights", "weather"):
-            path = f"{folder}/{name}"
-            getattr(self, name).write.mode("overwrite").parquet(path)
-            tables[name] = spark.read.parquet(path)
-        return Evidence(history=self.history, overrides=self.overrides, **tables)
-
-
-def build_evidence(history: DataFrame, flights: DataFrame, weather_obs: DataFrame,
-                   overrides: DataFrame) -> Evidence:
-    """Aggregate every evidence layer from cleaned history and raw flight and weather rows."""
-    return Evidence(
-        history=history,
-        profiles=H.history_profiles(history),
-        medians=H.arrival_medians(history),
-        flights=FL.build_flight_evidence(flights),
-        weather=W.weather_profiles(W.clean_weather_observations(weather_obs)),
-        overrides=overrides,
-    )
+    flights: DataFrame | None = None
+    weather: DataFrame | None = None
+    overrides: DataFrame | None = None
 
 
 def score_requests(requests: DataFrame, evidence: Evidence, probability: str = "p") -> DataFrame:

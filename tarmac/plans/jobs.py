@@ -24,8 +24,7 @@ from tarmac.operators import scoring as S
 from tarmac.operators import weather as W
 from tarmac.plans import assessment as A
 from tarmac.plans import dashboard as D
-from tarmac.plans import registry
-from tarmac.session import run_folder
+from tarmac.sources import published as P
 from tarmac.sources import sinks
 from tarmac.sources import tables as T
 
@@ -48,12 +47,40 @@ def known(spark: SparkSession, folder: str, hist: DataFrame | None = None) -> Da
     return Q.known_requests(accepted(spark, folder), hist)
 
 
-def evidence(spark: SparkSession, folder: str) -> A.Evidence:
-    """All evidence tables, each computed once and written to the work folder."""
-    return A.build_evidence(history(spark, folder), T.read_flights(spark, folder),
-                            T.read_weather_obs(spark, folder),
-                            T.read_station_overrides(spark, folder)).materialize(
-                                run_folder(spark, "evidence"))
+def _inputs(folder: str, *names: str) -> list[str]:
+    return [T.table_path(folder, n) for n in names]
+
+
+def _publish_table(spark: SparkSession, folder: str, name: str, table: DataFrame, *inputs: str, **options) -> DataFrame:
+    """Publish ``table`` as the newest version for its inputs and read it back."""
+    path = P.publish(spark, name, _inputs(folder, *inputs), lambda p: sinks.write_table(table, p, **options))
+    return spark.read.parquet(path).select(*table.columns)
+
+
+def _layer(spark: SparkSession, folder: str, name: str, source: str, build) -> DataFrame:
+    """An evidence table: the published one, or a new one if it is missing or older than its source."""
+    path = P.load_or_publish(spark, f"evidence_{name}", _inputs(folder, source), lambda p: sinks.write_table(build(), p))
+    return spark.read.parquet(path)
+
+
+def evidence(spark: SparkSession, folder: str, layers: tuple[str, ...] = ("flights", "weather")) -> A.Evidence:
+    """History evidence and the asked-for ``layers``; a layer whose source table is absent is empty."""
+    hist = history(spark, folder)
+    flights = weather = None
+    if "flights" in layers:
+        flights = (_layer(spark, folder, "flights", "flights", lambda: flight_evidence_table(spark, folder))
+                   if P.exists(spark, T.table_path(folder, "flights"))
+                   else spark.createDataFrame([], sinks.EVIDENCE_SCHEMA))
+    if "weather" in layers:
+        if P.exists(spark, T.table_path(folder, "weather_obs")):
+            weather = _layer(spark, folder, "weather", "weather_obs", lambda: weather_profile_table(spark, folder))
+        else:
+            none = spark.createDataFrame([], ", ".join(f"{c} string" for c in T.WEATHER_COLUMNS))
+            weather = W.weather_profiles(W.clean_weather_observations(none))
+    return A.Evidence(
+        history=hist, flights=flights, weather=weather, overrides=T.read_station_overrides(spark, folder) if weather else None,
+        profiles=_layer(spark, folder, "profiles", "delay_causes", lambda: H.history_profiles(hist)),
+        medians=_layer(spark, folder, "medians", "delay_causes", lambda: H.arrival_medians(hist)))
 
 
 def flight_evidence_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,10 +95,8 @@ def weather_profile_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_delay_history(spark: SparkSession, folder: str) -> DataFrame:
     """Clean raw delay causes and publish history partitioned by year."""
-    path = run_folder(spark, "history")
-    sinks.write_table(history(spark, folder), path, partition_by=["year"])
-    written = spark.read.parquet(path)
-    return written.select(*H.HISTORY_COLUMNS)
+    return _publish_table(spark, folder, "history", history(spark, folder).select(*H.HISTORY_COLUMNS),
+                          "delay_causes", partition_by=["year"])
 
 
 def history_summary(spark, folder):
@@ -177,16 +202,14 @@ def flight_measures(spark, folder):
 
 def flight_totals(spark, folder):
     """Build and store the additive totals, replacing the previous ones."""
-    path = run_folder(spark, "flight_totals")
-    sinks.write_table(FL.flight_totals(FL.flight_measures(T.read_flights(spark, folder))), path)
-    return spark.read.parquet(path).select(*FL.TOTAL_COLUMNS)
+    totals = FL.flight_totals(FL.flight_measures(T.read_flights(spark, folder)))
+    return _publish_table(spark, folder, "flight_totals", totals.select(*FL.TOTAL_COLUMNS), "flights")
 
 
 def build_flight_evidence(spark, folder):
     """Build, publish (with source, year and row count) and read back flight evidence."""
-    path = run_folder(spark, "flight_evidence")
-    sinks.publish_evidence(flight_evidence_table(spark, folder), path,
-                           source="flights", reference_year=REFERENCE_YEAR)
+    path = P.publish(spark, "flight_evidence", _inputs(folder, "flights"), lambda p: sinks.publish_evidence(
+        flight_evidence_table(spark, folder), p, source="flights", reference_year=REFERENCE_YEAR))
     table, _ = sinks.load_evidence(spark, path)
     return table
 
@@ -205,9 +228,7 @@ def flight_risk(spark, folder):
 
 def departure_features(spark, folder):
     """Build and store the labelled departure table."""
-    path = run_folder(spark, "departures")
-    sinks.write_table(FL.departure_features(T.read_flights(spark, folder, T.DEPARTURE_COLUMNS)), path)
-    return spark.read.parquet(path)
+    return _publish_table(spark, folder, "departures", _departures(spark, folder), "flights")
 
 
 def _departures(spark, folder):
@@ -228,15 +249,12 @@ def departure_training_profile(spark, folder):
 # Weather -------------------------------------------------------------------
 
 def clean_weather_observations(spark, folder):
-    path = run_folder(spark, "observations")
-    sinks.write_table(W.clean_weather_observations(T.read_weather_obs(spark, folder)), path)
-    return spark.read.parquet(path)
+    return _publish_table(spark, folder, "observations",
+                          W.clean_weather_observations(T.read_weather_obs(spark, folder)), "weather_obs")
 
 
 def build_weather_profiles(spark, folder):
-    path = run_folder(spark, "weather_profiles")
-    sinks.write_table(weather_profile_table(spark, folder), path)
-    return spark.read.parquet(path)
+    return _publish_table(spark, folder, "weather_profiles", weather_profile_table(spark, folder), "weather_obs")
 
 
 def resolve_stations(spark, folder):
@@ -262,9 +280,7 @@ def weather_pressure(spark, folder):
 
 
 def parse_metar_payloads(spark, folder):
-    path = run_folder(spark, "reports")
-    sinks.write_table(R.parse_metar_payloads(T.read_payloads(spark, folder)), path)
-    return spark.read.parquet(path).select(*R.REPORT_COLUMNS)
+    return _publish_table(spark, folder, "reports", R.parse_metar_payloads(T.read_payloads(spark, folder)), "metar_payloads").select(*R.REPORT_COLUMNS)
 
 
 def report_risk(spark, folder):
@@ -287,7 +303,7 @@ def current_weather(spark, folder):
 # Blend ---------------------------------------------------------------------
 
 def compare_to_baseline(spark, folder):
-    ev = evidence(spark, folder)
+    ev = evidence(spark, folder, layers=("flights",))
     df = C.history_context(known(spark, folder, ev.history), ev.profiles)
     df = C.history_baselines(df, ev.profiles)
     df = S.flight_context(df, ev.flights)
@@ -322,26 +338,32 @@ def split_stratified(spark, folder):
     return M.split_stratified(_departures(spark, folder), "delayed", 0.2, 42)
 
 
-def _monthly_model_path(spark, folder, balanced: bool = True) -> str:
-    return registry.model_path(spark, "monthly_forest", T.table_path(folder, "delay_causes"),
-                               f"balanced={balanced}")
+# Bumped whenever the feature encoding or fitting changes, so older models are not reused.
+MODEL_FORMAT = "3"
+
+
+def _save_model(spark, folder, name: str, source: str, model: PipelineModel, params: str = "") -> PipelineModel:
+    """Save a fitted model with its encoders as the newest version and reload the saved copy."""
+    return PipelineModel.load(P.publish(spark, name, _inputs(folder, source), lambda p: model.write().save(p),
+                                        MODEL_FORMAT + params))
+
+
+def _saved_model(spark, folder, name: str, source: str, params: str = "") -> PipelineModel | None:
+    path = P.newest(spark, name, _inputs(folder, source), MODEL_FORMAT + params)
+    return PipelineModel.load(path) if path else None
 
 
 def train_monthly(spark, folder, balanced: bool = True) -> tuple[PipelineModel, DataFrame]:
     """Train on the pre-2025 rows, save with its encoders and reload the saved copy."""
-    split = M.split_by_time(history(spark, folder)).cache()
+    split = M.split_by_time(history(spark, folder))
     model = M.train_monthly_model(split.where(F.col("split") == "train"), balanced=balanced)
-    return registry.register(spark, model, _monthly_model_path(spark, folder, balanced)), split
+    return _save_model(spark, folder, "monthly_forest", "delay_causes", model, f"balanced={balanced}"), split
 
 
 def fit_monthly_model(spark, folder, balanced: bool = True) -> PipelineModel:
-    """The monthly model trained on this input: loaded when registered, else trained."""
-    path = _monthly_model_path(spark, folder, balanced)
-    def fit():
-        model, split = train_monthly(spark, folder, balanced)
-        split.unpersist()
-        return model
-    return registry.load_or_fit(spark, path, fit)
+    """The newest monthly model trained on this input; trained first if there is none."""
+    return (_saved_model(spark, folder, "monthly_forest", "delay_causes", f"balanced={balanced}")
+            or train_monthly(spark, folder, balanced)[0])
 
 
 def _metrics(model, split, label, numeric):
@@ -355,48 +377,33 @@ def _metrics(model, split, label, numeric):
 
 def train_monthly_model(spark, folder):
     model, split = train_monthly(spark, folder)
-    metrics = _metrics(model, split, "is_delay_heavy", M.MONTHLY_NUMERIC)
-    split.unpersist()
-    return metrics
+    return _metrics(model, split, "is_delay_heavy", M.MONTHLY_NUMERIC)
 
 
 def _departure_split(spark, folder):
-    return M.split_stratified(_departures(spark, folder), "delayed", 0.2, 42).cache()
+    return M.split_stratified(_departures(spark, folder), "delayed", 0.2, 42)
 
 
 def train_departure_baseline(spark, folder):
     split = _departure_split(spark, folder)
     model = M.train_departure_baseline(split.where(F.col("split") == "train"))
-    path = registry.model_path(spark, "departure_baseline", T.table_path(folder, "flights"))
-    model = registry.register(spark, model, path)
-    metrics = _metrics(model, split, "delayed", M.DEPARTURE_NUMERIC)
-    split.unpersist()
-    return metrics
-
-
-def _forest_path(spark, folder) -> str:
-    return registry.model_path(spark, "departure_forest", T.table_path(folder, "flights"))
+    model = _save_model(spark, folder, "departure_baseline", "flights", model)
+    return _metrics(model, split, "delayed", M.DEPARTURE_NUMERIC)
 
 
 def train_forest(spark, folder) -> tuple[PipelineModel, DataFrame]:
     split = _departure_split(spark, folder)
     model = M.train_departure_forest(split.where(F.col("split") == "train"))
-    return registry.register(spark, model, _forest_path(spark, folder)), split
+    return _save_model(spark, folder, "departure_forest", "flights", model), split
 
 
 def train_departure_forest(spark, folder):
     model, split = train_forest(spark, folder)
-    metrics = _metrics(model, split, "delayed", M.DEPARTURE_NUMERIC)
-    split.unpersist()
-    return metrics
+    return _metrics(model, split, "delayed", M.DEPARTURE_NUMERIC)
 
 
 def top_features(spark, folder):
-    def fit():
-        model, split = train_forest(spark, folder)
-        split.unpersist()
-        return model
-    model = registry.load_or_fit(spark, _forest_path(spark, folder), fit)
+    model = _saved_model(spark, folder, "departure_forest", "flights") or train_forest(spark, folder)[0]
     return M.top_features(spark, model, k=15)
 
 
@@ -414,7 +421,7 @@ def predict_delay(spark, folder):
 
 def analyze_scenarios(spark, folder):
     model = fit_monthly_model(spark, folder)
-    ev = evidence(spark, folder)
+    ev = evidence(spark, folder, layers=())
     return A.analyze_scenarios(T.read_requests(spark, folder), ev, model)
 
 
@@ -423,13 +430,19 @@ def assess_risk(spark, folder):
     model = fit_monthly_model(spark, folder)
     ev = evidence(spark, folder)
     assessed = A.assess_risk(T.read_requests(spark, folder), ev, model)
-    return assessed.select("request_id", "carrier", "airport", "month", "arr_flights",
-                           "prediction", "delay_probability", "context_grain", "reliability",
-                           F.col("flight.group_type").alias("flight_group"),
-                           F.col("wx.level").alias("weather_level"),
-                           F.col("blend.final_score").alias("final_score"),
-                           F.col("blend.final_label").alias("final_label"),
-                           F.col("blend.layers").alias("layers"))
+    now = current_weather(spark, folder).select(
+        F.col("request_id").alias("_request"), F.struct("station", "available", "observation_time", "level").alias("current_weather"))
+    return assessed.join(now, F.col("request_id") == F.col("_request"), "left").select(
+        "request_id", "carrier", "airport", "month", "arr_flights",
+        "prediction", "delay_probability", "context_grain", "reliability",
+        F.col("flight.group_type").alias("flight_group"),
+        F.col("wx.level").alias("weather_level"),
+        F.col("blend.final_score").alias("final_score"),
+        F.col("blend.final_label").alias("final_label"),
+        F.col("blend.layers").alias("layers"),
+        S.contributions(F.col("layers")).alias("contributions"),
+        S.flight_risk(F.col("flight"))["drivers"].alias("flight_drivers"),
+        F.col("wx.drivers").alias("weather_drivers"), "current_weather")
 
 
 # Prediction log and dashboard ------------------------------------------------
@@ -455,6 +468,6 @@ def compare_scenarios(spark, folder):
 
 def build_dashboard(spark, folder):
     snapshot = D.build_dashboard(history(spark, folder), T.read_prediction_log(spark, folder))
-    path = run_folder(spark, "dashboard")
-    D.publish_dashboard(snapshot, path)
+    path = P.publish(spark, "dashboard", _inputs(folder, "delay_causes", "prediction_log"),
+                     lambda p: D.publish_dashboard(snapshot, p))
     return spark.read.schema(snapshot.schema).json(path)

@@ -21,13 +21,15 @@ RECOMMENDED_CONF = {
 
 def build_session(master: str | None = None, app_name: str = "tarmac",
                   shuffle_partitions: int | None = None,
-                  driver_memory: str | None = None) -> SparkSession:
+                  driver_memory: str | None = None, warehouse: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume.
 
     ``driver_memory`` matters in local mode, where the tasks run inside the
     driver JVM; it only takes effect when this call starts the JVM.
     """
     builder = SparkSession.builder.appName(app_name)
+    if warehouse:
+        builder = builder.config("spark.sql.warehouse.dir", warehouse)
     if driver_memory:
         builder = builder.config("spark.driver.memory", driver_memory)
     if master:
@@ -59,6 +61,8 @@ def work_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_tarmac_checkpoints"

@@ -1,14 +1,11 @@
 """Writers and readers for the published outputs.
 
 Outputs are Parquet folders written with ``overwrite`` (a rerun replaces the
-previous output); the prediction log is append-only and read back under its
-full declared schema, so files written before a column existed read it as
-null.
+previous output).
 """
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +16,6 @@ EVIDENCE_SCHEMA = ("grain string, carrier string, airport string, month int, fli
                    "delay_rate double, cancellation_rate double, diversion_rate double, "
                    "mean_arrival_delay double, mean_delay_when_late double, mean_distance double, "
                    "top_cause string, top_cause_minutes double")
-EVIDENCE_META_SCHEMA = "source string, reference_year int, input_rows bigint"
-LOG_SCHEMA = ("id bigint, carrier string, airport string, month int, arr_flights int, "
-              "prediction int, prediction_label string, delay_probability double, "
-              "final_risk_score double, created_at timestamp")
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None) -> None:
@@ -68,28 +61,3 @@ def load_evidence(spark: SparkSession, path: str) -> tuple[DataFrame, bool]:
     if not _exists(spark, f"{path}/table"):
         return spark.createDataFrame([], EVIDENCE_SCHEMA), False
     return spark.read.schema(EVIDENCE_SCHEMA).parquet(f"{path}/table"), True
-
-
-def load_evidence_meta(spark: SparkSession, path: str) -> DataFrame:
-    if not _exists(spark, f"{path}/meta"):
-        return spark.createDataFrame([], EVIDENCE_META_SCHEMA)
-    return spark.read.schema(EVIDENCE_META_SCHEMA).json(f"{path}/meta")
-
-
-def append_predictions(rows: DataFrame, path: str) -> None:
-    """Append assessed rows to the prediction log."""
-    cols = [c.split(" ")[0] for c in LOG_SCHEMA.split(", ")]
-    rows.select(*cols).write.mode("append").parquet(path)
-
-
-def read_predictions(spark: SparkSession, path: str) -> DataFrame:
-    """The whole log under its declared schema; older files lack the final score."""
-    return spark.read.schema(LOG_SCHEMA).parquet(path)
-
-
-def save_model(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
-
-
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)

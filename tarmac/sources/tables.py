@@ -52,6 +52,11 @@ def select_named(df: DataFrame, columns, what: str = "input") -> DataFrame:
     return df.select(*columns)
 
 
+LOG_SCHEMA = ("id bigint, carrier string, airport string, month int, arr_flights int, "
+              "prediction int, prediction_label string, delay_probability double, "
+              "final_risk_score double, created_at timestamp")
+
+
 def read_table(spark: SparkSession, folder: str, name: str, columns=None) -> DataFrame:
     df = spark.read.parquet(table_path(folder, name))
     if columns is not None:
@@ -80,7 +85,8 @@ def read_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_prediction_log(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "prediction_log", LOG_COLUMNS)
+    """The whole log under its declared schema: files older than a column read it as null."""
+    return spark.read.schema(LOG_SCHEMA).parquet(table_path(folder, "prediction_log")).select(*LOG_COLUMNS)
 
 
 def read_station_overrides(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,13 +19,12 @@ from tarmac.plans import assessment as A
 from tarmac.streaming.sinks import append_once, overwrite_snapshot
 
 
-def file_stream(spark: SparkSession, folder: str, pattern: str, schema,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """New Parquet files in ``folder`` whose names match ``pattern``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+def file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """New Parquet files of a table: ``path`` names a file, a folder of part files, or either yet to come."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{path.rstrip('/')}*")  # the plain path of a single file is refused
 
 
 def _start(df: DataFrame, checkpoint: str, handler, mode: str, name: str,

@@ -1,9 +1,4 @@
-"""Stream runs over the landed tables: process all files, restart, read the result.
-
-Each run streams the table files of ``folder`` through a fresh checkpoint,
-stops, and starts again from the same checkpoint (nothing new arrives, so
-nothing may change), then returns the published table.
-"""
+"""Stream runs over the landed tables: process every file there is, then read the result."""
 
 from __future__ import annotations
 
@@ -16,38 +11,31 @@ from tarmac.sources import tables as T
 from tarmac.streaming import jobs as S
 
 
-def _schema(spark: SparkSession, folder: str, name: str):
-    return spark.read.parquet(T.table_path(folder, name)).schema
-
-
-def _twice(start) -> None:
-    for _ in range(2):
-        S.run_to_end(start())
+def _stream(spark: SparkSession, folder: str, name: str):
+    path = T.table_path(folder, name)
+    return S.file_stream(spark, path, spark.read.parquet(path).schema)
 
 
 def latest_station_reports(spark: SparkSession, folder: str):
     root = run_folder(spark, "latest_reports")
-    schema = _schema(spark, folder, "metar_payloads")
-    _twice(lambda: S.latest_reports_stream(
-        S.file_stream(spark, folder, "metar_payloads.parquet", schema),
+    S.run_to_end(S.latest_reports_stream(
+        _stream(spark, folder, "metar_payloads"),
         f"{root}/table", f"{root}/checkpoint"))
     return spark.read.parquet(f"{root}/table")
 
 
 def report_risk_stream(spark: SparkSession, folder: str):
     root = run_folder(spark, "report_risk")
-    schema = _schema(spark, folder, "metar_payloads")
-    _twice(lambda: S.report_risk_stream(
-        S.file_stream(spark, folder, "metar_payloads.parquet", schema),
+    S.run_to_end(S.report_risk_stream(
+        _stream(spark, folder, "metar_payloads"),
         f"{root}/table", f"{root}/checkpoint"))
     return spark.read.parquet(f"{root}/table").drop("batch_id")
 
 
 def flight_evidence_stream(spark: SparkSession, folder: str):
     root = run_folder(spark, "flight_evidence_stream")
-    schema = _schema(spark, folder, "flights")
-    _twice(lambda: S.flight_evidence_stream(
-        S.file_stream(spark, folder, "flights.parquet", schema),
+    S.run_to_end(S.flight_evidence_stream(
+        _stream(spark, folder, "flights"),
         f"{root}/table", f"{root}/checkpoint"))
     return spark.read.parquet(f"{root}/table")
 
@@ -56,9 +44,8 @@ def assess_request_stream(spark: SparkSession, folder: str):
     model = J.fit_monthly_model(spark, folder)
     evidence = J.evidence(spark, folder)
     root = run_folder(spark, "assess_stream")
-    schema = _schema(spark, folder, "scenario_requests")
-    _twice(lambda: S.assess_stream(
-        S.file_stream(spark, folder, "scenario_requests.parquet", schema),
+    S.run_to_end(S.assess_stream(
+        _stream(spark, folder, "scenario_requests"),
         evidence, model, f"{root}/log", f"{root}/checkpoint"))
     return spark.read.parquet(f"{root}/log").drop("batch_id").select(
         "id", "carrier", "airport", "month", "arr_flights", "prediction", "prediction_label",

@@ -10,12 +10,9 @@ sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     from tarmac.session import build_session
-    session = build_session("local[4]", app_name="tarmac-tests", shuffle_partitions=4)
+    session = build_session("local[4]", app_name="tarmac-tests", shuffle_partitions=4,
+                            warehouse=str(tmp_path_factory.mktemp("warehouse")))
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = str(tmp_path_factory.mktemp("checkpoints"))
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
     yield session
 
 

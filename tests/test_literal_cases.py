@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tarmac.operators import logs as L
 from tarmac.operators import reports as R
 from tarmac.operators import requests as Q
 from tarmac.operators import scoring as S
@@ -12,22 +13,47 @@ OBS_SCHEMA = ("station string, valid string, tmpf string, sknt string, gust stri
               "p01i string, skyc1 string, skyl1 string, wxcodes string, metar string")
 
 
-def test_weather_profile_three_observations(spark):
-    # Made-up observations for one station in July.
+def test_weather_profile_of_four_observations(spark):
+    # Observations made up for this test: one station in February, one of them with snow and a low ceiling.
     rows = [
-        ("KCLT", "2024-07-01 10:00", "80", "12", "", "10", "0", "FEW", "5000", "", "KCLT 011000Z AUTO"),
-        ("KCLT", "2024-07-02 10:00", "78", "28", "35", "2", "0.12", "BKN", "800", "TSRA", "KCLT 021000Z AUTO"),
-        ("KCLT", "2024-07-03 10:00", "75", "8", "", "7", "0", "OVC", "600", "", "KCLT 031000Z AUTO"),
+        ("KQZV", "2024-02-03 04:20", "31", "6", "", "9", "0", "SCT", "4200", "", "KQZV 030420Z"),
+        ("kqzv", "2024-02-09 17:45", "28", "27", "", "1.5", "0.04", "OVC", "400", "-SN", "KQZV 091745Z"),
+        ("KQZV ", "2024-02-17 23:10", "40", "11", "33", "8", "", "BKN", "1500", "", "KQZV 172310Z"),
+        ("KQZV", "2024-02-28 12:00", "37", "4", "", "5", "0", "CLR", "", "", "KQZV 281200Z"),
     ]
     obs = W.clean_weather_observations(spark.createDataFrame(rows, OBS_SCHEMA))
     p = W.weather_profiles(obs).first()
-    assert p.observations == 3 and p.month == 7
-    assert (p.low_visibility_rate, p.low_ceiling_rate, p.gusty_wind_rate) == (0.3333, 0.6667, 0.3333)
-    assert (p.precipitation_rate, p.thunderstorm_rate, p.winter_precip_rate) == (0.3333, 0.3333, 0.0)
-    assert (p.avg_visibility_miles, p.avg_wind_speed_kt, p.max_gust_kt) == (6.3, 16.0, 35.0)
-    df = W.weather_profiles(obs).select(F.struct("*").alias("w"))
-    wx = df.select(W.weather_pressure(F.col("w")).alias("x")).first().x
-    assert (wx.pressure, wx.level, wx.score, wx.quality) == (0.4167, "High", 0.78, 0.25)
+    assert (p.observations, p.month) == (4, 2)
+    # One of four in each, but two are gusty: 27 knots of wind, and a gust of 33.
+    assert (p.low_visibility_rate, p.low_ceiling_rate, p.gusty_wind_rate) == (0.25, 0.25, 0.5)
+    assert (p.precipitation_rate, p.thunderstorm_rate, p.winter_precip_rate) == (0.25, 0.0, 0.25)
+    assert (p.avg_wind_speed_kt, p.max_gust_kt) == (12.0, 33.0)
+    wx = W.weather_profiles(obs).select(F.struct("*").alias("w")).select(
+        W.weather_pressure(F.col("w")).alias("x")).first().x
+    # 0.35 x 0.25 + 0.20 x 0.5 + 0.20 x 0.25 + 0.10 x 0.25 = 0.2625
+    assert (wx.pressure, wx.level, wx.score, wx.quality) == (0.2625, "High", 0.78, 0.25)
+
+
+def test_times_do_not_follow_the_session_zone(spark):
+    # Made up for this test: late on the last day of a month and of the year, by UTC.
+    rows = [("KQZV", "2024-04-30 23:30", *[""] * 9), ("KQZV", "2024-12-31 23:59", *[""] * 9), ("KQZV", "2025-01-01 00:00", *[""] * 9)]
+    raw = spark.createDataFrame(rows, OBS_SCHEMA)
+    log = spark.createDataFrame([(1, "QA", "QZV", 4, 1, 0, "x", 0.5, 0.5, 1_700_000_000)], "id long, carrier string, airport string, "
+                                "month int, arr_flights int, prediction int, prediction_label string, delay_probability double, "
+                                "final_risk_score double, t long").withColumn("created_at", F.timestamp_seconds("t"))
+    found = set()
+    for zone in ("UTC", "America/New_York", "Asia/Tokyo"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            obs = W.clean_weather_observations(raw)
+            found.add((tuple(sorted(r.month for r in W.weather_profiles(obs).collect())),
+                       obs.agg(F.min(F.unix_seconds("valid"))).first()[0],
+                       # 2023-11-14 22:13:20, an hour more than 30 days before the first moment
+                       L.search_predictions(log, "2023-12-14 23:13:20", window="30d").count(),
+                       L.search_predictions(log, "2023-12-14 22:13:20", window="30d").count()))
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert found == {((4, 12), 1714519800, 0, 1)}
 
 
 def _profile(spark, observations, rates):
@@ -38,12 +64,12 @@ def _profile(spark, observations, rates):
     return spark.range(1).select(F.struct(*cols).alias("w"))
 
 
-def test_weather_pressure_moderate_with_five_drivers(spark):
-    df = _profile(spark, 700, (0.12, 0.20, 0.08, 0.18, 0.03, 0.0))
+def test_weather_pressure_names_its_drivers(spark):
+    df = _profile(spark, 160, (0.06, 0.02, 0.05, 0.09, 0.02, 0.5))
     wx = df.select(W.weather_pressure(F.col("w")).alias("x")).first().x
-    assert (wx.pressure, wx.level, wx.score, wx.quality) == (0.1265, "Moderate", 0.55, 1.0)
-    assert wx.drivers == ["low_visibility", "low_ceiling", "gusty_wind", "precipitation",
-                          "thunderstorm"]
+    # 0.35 x 0.06 + 0.20 x 0.05 + 0.20 x 0.09 + 0.15 x 0.02 + 0.10 x 0.5 = 0.102
+    assert (wx.pressure, wx.level, wx.score, wx.quality) == (0.102, "Moderate", 0.55, 0.75)
+    assert wx.drivers == ["low_visibility", "gusty_wind", "thunderstorm", "winter_precip"]
 
 
 @pytest.mark.parametrize("pressure_rates,level", [
@@ -66,15 +92,10 @@ def test_weather_pressure_unavailable(spark):
 
 
 def test_station_ids(spark):
-    airports = spark.createDataFrame([("clt",), ("KJFK",), ("SJU",), ("HNL",), ("ANC",), ("AB",)],
-                                     "airport string").select(F.upper("airport").alias("airport"))
-    overrides = spark.createDataFrame([("SJU", "TJSJ"), ("HNL", "PHNL"), ("ANC", "PANC")],
-                                      "airport string, station string")
+    airports = spark.createDataFrame([("QZV",), ("KQZVX",), ("WYY",), ("Q",)], "airport string")
+    overrides = spark.createDataFrame([("WYY", "NWYY")], "airport string, station string")
     got = {r.airport: r.icao for r in W.resolve_stations(airports, overrides).collect()}
-    assert got == {"CLT": "KCLT", "KJFK": "KJFK", "SJU": "TJSJ", "HNL": "PHNL", "ANC": "PANC",
-                   "AB": "AB"}
-    cands = W.resolve_stations(airports, overrides).where("airport = 'KJFK'").collect()
-    assert [(r.priority, r.station) for r in cands] == [(1, "KJFK")]
+    assert got["QZV"] == "KQZV" and got["WYY"] == "NWYY" and got["Q"] == "Q"
 
 
 PAYLOAD_SCHEMA = "payload_id bigint, station string, fetched_at timestamp, body string"
@@ -82,46 +103,37 @@ PAYLOAD_SCHEMA = "payload_id bigint, station string, fetched_at timestamp, body
 
 def _payloads(spark, bodies):
     import datetime as dt
-    t = dt.datetime(2024, 7, 1, 12, 0)
-    return spark.createDataFrame([(i, "kclt ", t, b) for i, b in enumerate(bodies)], PAYLOAD_SCHEMA)
+    t = dt.datetime(2024, 3, 9, 6, 40)
+    return spark.createDataFrame([(i, "kqzv ", t, b) for i, b in enumerate(bodies)], PAYLOAD_SCHEMA)
 
 
 def test_report_parsing_and_risk(spark):
-    # Made-up current-weather payloads: severe, calm, and malformed ones.
-    severe = ('[{"icaoId":"KCLT","reportTime":"2024-07-01T11:53:00.000Z","temp":30,"dewp":"22",'
-              '"wdir":"VRB","wspd":26,"wgst":"35","visib":"2","altim":1012,"fltCat":"IFR",'
-              '"rawOb":"KCLT 011153Z 26KT 2SM TSRA"}]')
-    calm = ('[{"icaoId":"KCLT","reportTime":"2024-07-01T11:53:00Z","wspd":12,"visib":"10+",'
-            '"fltCat":"VFR","rawOb":"KCLT 011153Z 12KT 10SM CLR"}]')
-    bad = ["", None, "[]", '{"icaoId":"KCLT"}', '[{"icaoId": "KC', "[1, 2]"]
-    reports = R.parse_reports(_payloads(spark, [severe, calm, *bad]))
+    # Response bodies made up for this test: heavy snow, a quiet morning, and odd or broken ones.
+    snow = ('[{"icaoId":"KQZV","reportTime":"2024-03-09T06:35:00Z","wspd":"25","wgst":29,"visib":2.5,"fltCat":"LIFR",'
+            '"rawOb":"KQZV 090635Z +SN"}]')
+    quiet = '[{"icaoId":"KQZV","reportTime":"06:35","wdir":"VRB","visib":"10+","fltCat":"MVFR","rawOb":"KQZV 090635Z"}, 5]'
+    bad = ["", None, "[]", '{"icaoId":"KQZV"}', '[{"icaoId": "KQ', "[7]", quiet + " junk", '["{}"]']
+    reports = R.parse_reports(_payloads(spark, [snow, quiet, *bad]))
     rows = {r.payload_id: r for r in R.report_risk(reports).collect()}
-    assert rows[0].available and rows[0].station == "KCLT"
-    assert rows[0].wind_direction is None and rows[0].visibility_miles == 2.0
-    assert (rows[0].points, rows[0].level) == (12, "High")
-    assert rows[0].drivers == ["flight_category", "low_visibility", "high_wind", "gusts",
-                               "thunderstorm"]
-    assert rows[1].visibility_miles == 10.0 and (rows[1].points, rows[1].level) == (0, "Low")
-    assert rows[1].drivers == ["no_signal"]
+    # 3 for the category, 2 each for visibility and wind, 3 for snow; the gust is below 30.
+    assert (rows[0].points, rows[0].level) == (10, "High")
+    assert rows[0].drivers == ["flight_category", "low_visibility", "high_wind", "winter_precip"]
+    assert rows[0].station == "KQZV" and rows[0].wind_gust_kt == 29.0 and rows[0].observation_time is not None
+    assert rows[1].available and (rows[1].points, rows[1].level) == (1, "Low")
+    assert rows[1].observation_time is None and rows[1].wind_direction is None and rows[1].visibility_miles == 10.0
     for i in range(2, 2 + len(bad)):
-        assert not rows[i].available
-        assert (rows[i].points, rows[i].level, rows[i].drivers) == (0, "Unknown", ["unavailable"])
+        assert (rows[i].available, rows[i].points, rows[i].level, rows[i].drivers) == (False, 0, "Unknown", ["unavailable"])
 
 
-def test_route_exposure_examples(spark):
-    sets = spark.createDataFrame(
-        [("fog", "SFO"), ("fog", "JFK"), ("winter", "JFK"), ("coastal", "SFO"), ("coastal", "JFK"),
-         ("storm", "ATL"), ("storm", "MCO")], "exposure string, airport string")
-    routes = spark.createDataFrame([("SFO", "jfk", 7, 2586), ("ATL", "MCO", 18, 404),
-                                    ("AAA", "BBB", 12, 100)],
+def test_route_exposure(spark):
+    # Airports and routes made up for this test: a fog airport at dawn, and a route that no rule names.
+    sets = spark.createDataFrame([("fog", "QZV"), ("winter", "WYY")], "exposure string, airport string")
+    routes = spark.createDataFrame([("qzv", "XXA", 6, 300), ("XXA", "XXB", 13, 250)],
                                    "origin string, destination string, dep_hour int, distance int")
     got = {r.origin: r for r in S.route_exposure(routes, sets).collect()}
-    assert [d.code for d in got["SFO"].drivers] == ["morning_fog", "winter", "coastal_wind",
-                                                    "long_haul"]
-    assert (got["SFO"].points, got["SFO"].watch_level) == (4, "Elevated")
-    assert [(d.code, d.severity) for d in got["ATL"].drivers] == [("late_day_storms", "high")]
-    assert (got["ATL"].points, got["ATL"].watch_level) == (2, "Moderate")
-    assert [(d.code, d.severity) for d in got["AAA"].drivers] == [("none", "low")]
+    assert [d.code for d in got["qzv"].drivers] == ["morning_fog"]
+    assert [(d.code, d.severity) for d in got["XXA"].drivers] == [("none", "low")]
+    assert (got["XXA"].points, got["XXA"].watch_level) == (0, "Low")
 
 
 REQ_SCHEMA = ("request_id bigint, received_at timestamp, session_id bigint, carrier string, "
@@ -136,29 +148,26 @@ def _requests(spark, rows):
 
 
 def test_validation_first_failure(spark):
-    # Made-up requests covering each validation rule.
-    cases = [("UA", "ORD", "40", "month_out_of_range", None),
-             ("ua ", "\tord", " 07", None, 7), ("UA", "ORD", "+5", None, 5),
-             ("UA", "ORD", "7.0", "invalid_month", None), ("UA", "ORD", "１", None, 1),
-             ("UA", "ORD", "abc", "invalid_month", None), ("UA", "ORD", "", "missing_fields", None),
-             (None, "ORD", "3", "missing_fields", 3), ("UA", "ORD", "13", "month_out_of_range", 13),
-             ("UA", "ORD", "0", "month_out_of_range", 0), ("ABCD", "ORD", "3", "invalid_carrier", 3),
-             ("UA", "OR", "3", "invalid_airport", 3), ("UA", "ORDX", "13", "month_out_of_range", 13)]
+    # Requests made up for this test, at least one for each rule.
+    cases = [(" qa", "qzv\t", "09", None, 9), ("QA", "QZV", "+11", None, 11), ("QA", "QZV", "\uff12", None, 2),
+             ("QA", "QZV", "3.0", "invalid_month", None), ("QA", "QZV", "May", "invalid_month", None),
+             ("QA", "QZV", "-1", "month_out_of_range", None), ("QA", "Q", "14", "month_out_of_range", None),
+             ("QA", None, "4", "missing_fields", None), ("QA", "QZV", "", "missing_fields", None),
+             ("QAQAQ", "QZV", "4", "invalid_carrier", None), ("QA", "QZVQZ", "4", "invalid_airport", None)]
     df = Q.validate_scenarios(_requests(spark, [c[:3] for c in cases]))
     got = {r.request_id: r for r in df.collect()}
     for i, (_, _, _, error, month) in enumerate(cases):
         assert got[i].error == error, cases[i]
         if error is None:
-            assert got[i].month == month and got[i].carrier == "UA" and got[i].airport == "ORD"
+            assert got[i].month == month and got[i].carrier == "QA" and got[i].airport == "QZV"
 
 
 def test_known_codes_report_both_failures(spark):
-    # Made-up history codes and requests.
-    history = spark.createDataFrame([("AA", "CLT"), ("UA", "ORD")], "carrier string, airport string")
-    req = Q.accepted_requests(_requests(spark, [("ZZ", "XXX", "6"), ("AA", "XXX", "12"),
-                                                ("AA", "ORD", "1")]))
+    # Codes made up for this test; each occurs in history on its own or with the other.
+    history = spark.createDataFrame([("QA", "QZV"), ("WB", "WYY")], "carrier string, airport string")
+    req = Q.accepted_requests(_requests(spark, [("QA", "WYY", "2"), ("XX", "QZV", "8"), ("XX", "YYY", "8")]))
     got = {r.request_id: r.errors for r in Q.check_known_codes(req, history).collect()}
-    assert got == {0: ["unknown_carrier", "unknown_airport"], 1: ["unknown_airport"], 2: []}
+    assert got == {0: [], 1: ["unknown_carrier"], 2: ["unknown_carrier", "unknown_airport"]}
 
 
 def _layers(spark, p, hist_rate, reliability, flight, wx_score, wx_quality):

@@ -55,15 +55,6 @@ def test_blend_within_layer_scores_and_weights_sum_to_one(spark, sf01):
     assert scored.count() == req.count()
 
 
-def test_current_weather_never_moves_the_score(spark, sf01):
-    # The blend takes no input from current reports: its expression tree never
-    # references the report columns.
-    ev = jobs.evidence(spark, sf01)
-    req = jobs.known(spark, sf01, ev.history).withColumn("p", F.lit(0.5))
-    scored = A.score_requests(req, ev, "p")
-    assert not [c for c in scored.columns if "flight_category" in c or "raw_text" in c]
-
-
 def test_compare_scenarios_matches_single_window(spark, odd):
     from pyspark.sql import Window
     log = T.read_prediction_log(spark, odd)

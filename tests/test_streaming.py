@@ -31,12 +31,12 @@ def test_flight_evidence_stream_restart_counts_each_file_once(spark, odd, tmp_pa
     land(0)
     land(1)
     S.run_to_end(S.flight_evidence_stream(
-        S.file_stream(spark, str(src), "*.parquet", schema, max_files_per_trigger=1), out, ckpt))
+        S.file_stream(spark, str(src), schema, max_files_per_trigger=1), out, ckpt))
     land(2)
     S.run_to_end(S.flight_evidence_stream(
-        S.file_stream(spark, str(src), "*.parquet", schema, max_files_per_trigger=1), out, ckpt))
+        S.file_stream(spark, str(src), schema, max_files_per_trigger=1), out, ckpt))
     S.run_to_end(S.flight_evidence_stream(
-        S.file_stream(spark, str(src), "*.parquet", schema), out, ckpt))
+        S.file_stream(spark, str(src), schema), out, ckpt))
     assert _rows(spark.read.parquet(out)) == _rows(FL.build_flight_evidence(flights))
 
 
@@ -62,9 +62,9 @@ def test_latest_report_and_scored_payloads_survive_restart(spark, tmp_path):
     schema = spark.createDataFrame([], PAYLOAD_SCHEMA).schema
     for rows in (first, second):
         spark.createDataFrame(rows, PAYLOAD_SCHEMA).write.mode("append").parquet(src)
-        S.run_to_end(S.latest_reports_stream(S.file_stream(spark, src, "*.parquet", schema),
+        S.run_to_end(S.latest_reports_stream(S.file_stream(spark, src, schema),
                                              latest_out, str(tmp_path / "ck1")))
-        S.run_to_end(S.report_risk_stream(S.file_stream(spark, src, "*.parquet", schema),
+        S.run_to_end(S.report_risk_stream(S.file_stream(spark, src, schema),
                                           scored_out, str(tmp_path / "ck2")))
     latest = spark.read.parquet(latest_out).collect()
     assert [(r.station, r.payload_id) for r in latest] == [("KAAA", 2)]
@@ -84,3 +84,27 @@ def test_append_once_replay_adds_nothing(spark, tmp_path):
     append_once(b, 1, path, "id")  # replay of batch 1
     got = sorted((r.id, r.v) for r in spark.read.parquet(path).collect())
     assert got == [(1, "x"), (2, "y"), (3, "z")]
+
+
+def test_streams_read_single_files_and_folders_of_parts(spark, odd, tmp_path):
+    from tarmac.streaming import runs
+    payloads, flights = (T.read_table(spark, odd, n) for n in ("metar_payloads", "flights"))
+    for n, parts in (("one", 1), ("many", 3)):
+        for name, table in (("metar_payloads", payloads), ("flights", flights)):
+            table.repartition(parts).write.parquet(str(tmp_path / n / f"{name}.parquet"))
+    for run in (runs.latest_station_reports, runs.report_risk_stream, runs.flight_evidence_stream):
+        whole = _rows(run(spark, odd))
+        assert whole and whole == _rows(run(spark, str(tmp_path / "one"))) == _rows(run(spark, str(tmp_path / "many")))
+
+
+def test_published_versions_follow_their_input(spark, tmp_path):
+    from tarmac.sources import published as P
+    source = str(tmp_path / "source")
+    spark.range(3).write.parquet(source)
+    assert P.newest(spark, "numbers", [source]) is None
+    first = P.load_or_publish(spark, "numbers", [source], lambda p: spark.read.parquet(source).write.parquet(p))
+    assert P.load_or_publish(spark, "numbers", [source], lambda p: 1 / 0) == first
+    again = P.publish(spark, "numbers", [source], lambda p: spark.range(9).write.parquet(p))
+    assert P.newest(spark, "numbers", [source]) == again and spark.read.parquet(again).count() == 9
+    spark.range(1).write.mode("append").parquet(source)
+    assert P.newest(spark, "numbers", [source]) is None
