@@ -432,6 +432,7 @@ def assess_risk(spark, folder):
     assessed = A.assess_risk(T.read_requests(spark, folder), ev, model)
     now = current_weather(spark, folder).select(
         F.col("request_id").alias("_request"), F.struct("station", "available", "observation_time", "level").alias("current_weather"))
+    assessed = assessed.withColumn("contributions", S.contributions(F.col("layers")))
     return assessed.join(now, F.col("request_id") == F.col("_request"), "left").select(
         "request_id", "carrier", "airport", "month", "arr_flights",
         "prediction", "delay_probability", "context_grain", "reliability",
@@ -440,7 +441,7 @@ def assess_risk(spark, folder):
         F.col("blend.final_score").alias("final_score"),
         F.col("blend.final_label").alias("final_label"),
         F.col("blend.layers").alias("layers"),
-        S.contributions(F.col("layers")).alias("contributions"),
+        "contributions",
         S.flight_risk(F.col("flight"))["drivers"].alias("flight_drivers"),
         F.col("wx.drivers").alias("weather_drivers"), "current_weather")
 
