@@ -42,44 +42,69 @@ def _plain(vocabulary: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(pc.utf8_lower(vocabulary), r"[^\pL\pN]+", "")
 
 
-def _subsequences(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
-    """Word number, subsequence number and weight of all subsequences, and the number of words."""
-    joined = "".join(vocabulary.to_pylist())
-    letters = np.frombuffer(joined.encode("utf-32-le"), dtype="<u4").astype(np.int32) % LETTERS
-    word = np.repeat(np.arange(len(vocabulary)), pc.utf8_length(vocabulary).to_numpy(False))
+def _letters(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All letters in a row, with SPAN spare ones behind, and the length of each word."""
+    letters = np.frombuffer(("".join(vocabulary.to_pylist()) + "\0" * SPAN).encode("utf-32-le"), dtype="<u4")
+    return (letters % LETTERS).astype(np.int32), pc.utf8_length(vocabulary).to_numpy(False).astype(np.int64)
+
+
+def _norms(sizes: np.ndarray) -> np.ndarray:
+    """Length of a word's vector of subsequence weights, which its number of letters sets."""
+    total = sum(DECAY ** (2 * (b - 2)) * np.maximum(0, sizes - b) for _, b in _SHAPES)
+    return np.sqrt(total).clip(1e-9)
+
+
+def _subsequences(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word number, subsequence number and weight of all subsequences."""
+    letters, sizes = _letters(vocabulary)
+    word = np.repeat(np.arange(len(vocabulary)), sizes)
     found = []
     for a, b in _SHAPES:
-        n = max(0, len(letters) - b)
+        n = max(0, len(word) - b)
         inside = np.flatnonzero(word[:n] == word[b : b + n])
         number = (letters[inside] * LETTERS + letters[inside + a]) * LETTERS + letters[inside + b]
         found.append((word[inside], number, np.full(len(inside), DECAY ** (b - 2), dtype=np.float32)))
-    return *(np.concatenate(x) for x in zip(*found)), len(vocabulary)
+    return tuple(np.concatenate(x) for x in zip(*found))
 
 
 class Kernel:
     """Likeness of words to the landmarks."""
 
     def __init__(self, landmarks: list[str]):
-        word, number, weight, n = _subsequences(pa.array(landmarks, pa.string()))
+        vocabulary, n = pa.array(landmarks, pa.string()), len(landmarks)
+        word, number, weight = _subsequences(vocabulary)
         known, row = np.unique(number, return_inverse=True)
         self.rows = np.full(LETTERS**3, -1, dtype=np.int32)
         self.rows[known] = np.arange(len(known))
         self.table = np.zeros((len(known), n), dtype=np.float32)
         np.add.at(self.table, (row, word), weight)
-        self.table /= np.sqrt((self.table**2).sum(0, keepdims=True)).clip(1e-9)
-        self.most = self.table.max(1) if n else np.zeros(0, dtype=np.float32)
+        self.table /= _norms(_letters(vocabulary)[1]).astype(np.float32)
+        self.most = np.zeros(LETTERS**3, dtype=np.float32)
+        self.most[known] = self.table.max(axis=1)
+
+    def _near(self, vocabulary: pa.Array) -> np.ndarray:
+        """Numbers of the words that would be near a landmark if each subsequence met its best one."""
+        letters, sizes = _letters(vocabulary)
+        n = len(letters) - SPAN
+        left = np.repeat(np.cumsum(sizes), sizes) - np.arange(n)  # letters up to the word's end
+        best = np.zeros(n + 1, dtype=np.float32)
+        for a, b in _SHAPES:
+            number = (letters[:n] * LETTERS + letters[a : n + a]) * LETTERS + letters[b : n + b]
+            best[:n] += np.float32(DECAY ** (b - 2)) * self.most[number] * (left > b)
+        ends = np.cumsum(best, dtype=np.float64)
+        ends = np.concatenate([[0.0], ends])[np.concatenate([[0], np.cumsum(sizes)])]
+        return np.flatnonzero(np.diff(ends) >= (ALIKE - 1e-6) * _norms(sizes))
 
     def likeness(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of the words near any landmark, and their likeness to each."""
-        word, number, weight, n = _subsequences(vocabulary)
-        norm = np.sqrt(np.bincount(word, weight**2, n)).clip(1e-9)
+        near = np.concatenate([np.zeros(0, dtype=np.int64), *(
+            at + self._near(vocabulary.slice(at, 50_000)) for at in range(0, len(vocabulary), 50_000))])
+        vocabulary = vocabulary.take(pa.array(near))
+        norm = _norms(_letters(vocabulary)[1])
+        word, number, weight = _subsequences(vocabulary)
         row = self.rows[number]
         hit = row >= 0
         word, row, weight = word[hit], row[hit], weight[hit]
-        # No landmark can be nearer than if each subsequence met its best one.
-        near = np.bincount(word, weight * self.most[row], n) / norm >= ALIKE
-        hit = near[word]
-        word, row, weight = word[hit], row[hit], weight[hit]
         order = np.argsort(word, kind="stable")
         word, row, weight = word[order], row[order], weight[order]
         names, starts = np.unique(word, return_index=True)
@@ -91,7 +116,7 @@ class Kernel:
         out = np.minimum(out / norm[names, None], 1)
         out[out < ALIKE] = 0
         some = out.any(axis=1)
-        return names[some], out[some]
+        return near[names[some]], out[some]
 
     def documents(self, texts: pa.Array) -> np.ndarray:
         """Largest likeness of any word of each text to each landmark."""
