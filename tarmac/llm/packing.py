@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -75,7 +76,7 @@ class WordTokenizer:
         codes, vocabulary, starts = W.split(texts)
         ids = [self._word(w) for w in vocabulary.to_pylist()]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for word in ids for i in word), np.int32, sizes.sum())
+        flat = np.fromiter(chain.from_iterable(ids), np.int32, sizes.sum())
         begins = np.cumsum(sizes) - sizes
         taken = sizes[codes]
         ends = np.concatenate([[0], np.cumsum(taken)])
@@ -96,12 +97,23 @@ class _Index:
         usual = counts + K1 * (1 - B + B * sizes[self.doc] / max(1.0, sizes.mean()))
         self.weight = np.repeat(rarity, held) * counts * (K1 + 1) / usual
         self.first, self.last, self.n = first, first + held, len(docs)
+        # Lists that hold a good part of the shard are kept as rows of a matrix, which add up faster.
+        common = np.flatnonzero(held * 8 > len(docs))
+        self.row = np.full(len(self.terms), -1)
+        self.row[common] = np.arange(len(common))
+        self.matrix = np.zeros((len(common), len(docs)), dtype=np.float32)
+        own = np.repeat(self.row, held)
+        self.matrix[own[own >= 0], self.doc[own >= 0]] = self.weight[own >= 0]
 
     def scores(self, ids: np.ndarray) -> np.ndarray:
         at = np.searchsorted(self.terms, np.unique(ids))
-        spans = [slice(a, b) for a, b in zip(self.first[at], self.last[at])]
-        return np.bincount(np.concatenate([self.doc[s] for s in spans]),
-                           np.concatenate([self.weight[s] for s in spans]), self.n)
+        row = self.row[at]
+        total = self.matrix[row[row >= 0]].sum(axis=0, dtype=np.float64)
+        spans = [slice(a, b) for a, b in zip(self.first[at[row < 0]], self.last[at[row < 0]])]
+        if spans:
+            total += np.bincount(np.concatenate([self.doc[s] for s in spans]),
+                                 np.concatenate([self.weight[s] for s in spans]), self.n)
+        return total
 
 
 def _pack_shard(docs: list[np.ndarray], length: int):
