@@ -26,7 +26,7 @@ from tarmac.llm import words as W
 from tarmac.llm.tables import stored
 
 MAX_ROWS = 20_000       # labelled documents used to fit
-LANDMARKS = 160
+LANDMARKS = 64
 MIN_DOCS = 3            # toxic documents a landmark must occur in
 ALIKE = 0.45            # likeness below this counts as none
 DECAY = 0.6             # weight of each letter a subsequence spans
