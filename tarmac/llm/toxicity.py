@@ -188,7 +188,7 @@ def _pick_landmarks(votes: list, count: int) -> list[str]:
         for i, word in enumerate(words):
             if len(taken) >= count:
                 return taken
-            if old[i].max() < 0.85 and (not fresh or alike[i, fresh].max() < 0.85):
+            if old[i].max() < 0.7 and (not fresh or alike[i, fresh].max() < 0.7):
                 fresh.append(i)
                 taken.append(word)
     return taken
