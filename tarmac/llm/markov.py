@@ -164,7 +164,14 @@ def learn_language(texts: DataFrame) -> LanguageModel:
     """Learn from the column ``text`` of every row."""
     table = stored(texts.select("text").mapInArrow(_word_counts, "word string, n long")
                    .groupBy("word").agg(F.sum("n").alias("n")), "word_counts")
-    top = table.orderBy(F.desc("n"), "word").limit(COMMON).toPandas()
+    # The counts that leave at most COMMON words above them, from the sizes of count ranges.
+    level, room, cut = F.floor(F.log2("n") * 16), COMMON, float("inf")
+    for r in sorted(table.groupBy(level.alias("level")).count().collect(), reverse=True):
+        room -= r["count"]
+        if room < 0:
+            break
+        cut = r["level"]
+    top = table.where(level >= F.lit(float(cut))).toPandas().sort_values(["n", "word"], ascending=[False, True])
     common, counts = pa.array(top["word"], pa.string()), top["n"].to_numpy(np.int64)
 
     def by_class(batches):
