@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
 # Text handled at once inside a task; longer batches are cut between rows.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 
 
 def text_slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
