@@ -89,10 +89,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """A sampled segmentation of every document, and whether it decodes to the same text."""
-    vocabulary = tokenizer_file("piece_bpe_32k.model")
-    found = pieces.sample_pieces(table(spark, folder, "documents"), vocabulary, carry=["doc_id", "text"])
+    found = pieces.sample_pieces(table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"), carry=["doc_id"])
     return found.select("row.doc_id", F.size("pieces").cast("long").alias("n_pieces"), F.xxhash64("pieces").alias("pieces_hash"),
-                        pieces.decode_pieces(vocabulary)("pieces").eqNullSafe(F.col("row.text")).alias("lossless"))
+                        "lossless")
 
 
 def license_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,8 @@ SPACE = "▁"
 REST = "\x01"           # marks the continuation of a very long word
 LONGEST = 48            # letters of a word that are cut as one lattice
 NEVER = 0x110000        # stands where no piece may match
-SLICE = 4 << 20
+SLICE = 1 << 20         # bytes of text cut at once
+DECODED = 1 << 20       # piece ids spelled at once
 UNKNOWN = 1e-6          # probability of a character written as bytes
 FLATNESS = 0.3          # power on each path's probability; smaller draws more varied paths
 
@@ -47,18 +48,19 @@ class Pieces:
 
         model = SentencePieceProcessor(model_file=path)
         self.size = model.get_piece_size()
-        self.spelling = [b""] * self.size
+        spelling = [b""] * self.size
         self.of_byte = np.zeros(256, dtype=np.int32)
         texts, ids = [], []
         for i in range(self.size):
             piece = model.id_to_piece(i)
             if model.is_byte(i):
-                self.spelling[i] = bytes([int(piece[3:-1], 16)])
+                spelling[i] = bytes([int(piece[3:-1], 16)])
                 self.of_byte[int(piece[3:-1], 16)] = i
             elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
-                self.spelling[i] = piece.replace(SPACE, " ").encode()
+                spelling[i] = piece.replace(SPACE, " ").encode()
                 texts.append(piece)
                 ids.append(i)
+        self.spelling = pa.array(spelling, pa.binary())
         self.longest = max(map(len, texts))
         chance = np.array([1.0 / (1.0 - min(0.0, model.get_score(i))) for i in ids])
         self.chance = np.zeros(self.size + 1)  # the last one stands for "no piece"
@@ -176,14 +178,27 @@ class Pieces:
         return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(piece.astype(np.int32)),
                                         mask=pc.is_null(texts) if texts.null_count else None)
 
-    def decode(self, ids: list[int] | None) -> str | None:
-        """The text of piece ids."""
-        return None if ids is None else b"".join(map(self.spelling.__getitem__, ids)).decode()[1:]
+    def decode(self, ids: pa.Array) -> pa.Array:
+        """The text of each list of piece ids."""
+        ends, texts, start = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(False).astype(np.int64)), [], 0
+        while start < len(ids):
+            end = max(start + 1, int(np.searchsorted(ends, (ends[start - 1] if start else 0) + DECODED, "right")))
+            part = ids.slice(start, end - start)
+            offsets = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(part), 0).to_numpy(False))])
+            spelled = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), self.spelling.take(part.flatten()))
+            joined = pc.utf8_slice_codeunits(pc.binary_join(spelled, b"").cast(pa.string()), 1)
+            texts.append(pc.if_else(part.is_valid(), joined, pa.scalar(None, pa.string())))
+            start = end
+        return pa.concat_arrays(texts) if texts else pa.array([], pa.string())
 
 
 def sample_pieces(docs: DataFrame, vocabulary: str, key: Column | str = "doc_id", text: str = "text",
                   carry: list[str] | None = None) -> DataFrame:
-    """``row`` and the ids of its ``pieces``. ``vocabulary`` is the path of a SentencePiece model."""
+    """``row``, the ids of its ``pieces``, and whether they decode to the same text (``lossless``).
+
+    ``vocabulary`` is the path of a SentencePiece model, and ``carry`` names the
+    input columns that ``row`` holds (all by default).
+    """
     rows = docs.select(F.struct(*(carry or ["*"])).alias("row"), F.xxhash64(key).alias("key"),
                        F.col(text).cast("string").alias("text"))
 
@@ -196,10 +211,12 @@ def sample_pieces(docs: DataFrame, vocabulary: str, key: Column | str = "doc_id"
                 end = max(start + 1, int(np.searchsorted(sizes, (sizes[start - 1] if start else 0) + SLICE, "right")))
                 part = batch.slice(start, end - start)
                 ids = model.sample(part.column("text"), part.column("key").to_numpy(False).view(np.uint64))
-                yield pa.RecordBatch.from_arrays([part.column("row"), ids], ["row", "pieces"])
+                same = pc.fill_null(pc.equal(model.decode(ids), part.column("text")), True)
+                yield pa.RecordBatch.from_arrays([part.column("row"), ids, same], ["row", "pieces", "lossless"])
                 start = end
 
-    return rows.mapInArrow(run, rows.select("row", F.lit(None).cast("array<int>").alias("pieces")).schema)
+    return rows.mapInArrow(run, rows.select("row", F.lit(None).cast("array<int>").alias("pieces"),
+                                            F.lit(None).cast("boolean").alias("lossless")).schema)
 
 
 def decode_pieces(vocabulary: str):
@@ -209,7 +226,7 @@ def decode_pieces(vocabulary: str):
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = Pieces(vocabulary)
         for ids in batches:
-            yield pa.array([model.decode(x) for x in ids.to_pylist()], pa.string())
+            yield model.decode(ids)
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(run, "string")

@@ -66,6 +66,7 @@ def test_sampled_pieces_are_reproducible_and_lossless(docs, tokenizers):
     back = found.select("row.text", pieces.decode_pieces(path)("pieces").alias("back"), "pieces").collect()
     assert all(r.text == r.back for r in back)
     again = pieces.sample_pieces(docs.coalesce(1), path).collect()
+    assert all(r["lossless"] for r in again)
     assert sorted(str(r["pieces"]) for r in again) == sorted(str(r["pieces"]) for r in back)
     assert len({tuple(r["pieces"]) for r in pieces.sample_pieces(
         docs.sparkSession.range(50).selectExpr("id doc_id", "'unbelievable segmentation' text"), path).collect()}) > 5
