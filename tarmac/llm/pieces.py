@@ -75,7 +75,8 @@ class Pieces:
 
     def _lattice(self, units: pa.Array):
         """Letters of all units (a stop after each), where units start, and the piece of each start and length."""
-        letters = np.frombuffer("\x00".join([*units.to_pylist(), ""]).encode("utf-32-le"), "<u4").astype(np.uint64)
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(units)], pa.int32()), units), "\x00")[0].as_py()
+        letters = np.frombuffer((joined + "\x00" * (len(units) > 0)).encode("utf-32-le"), "<u4").astype(np.uint64)
         sizes = pc.utf8_length(units).to_numpy(False).astype(np.int64)
         starts = np.cumsum(sizes + 1) - sizes - 1
         marks = np.zeros(len(letters), dtype=bool)
@@ -120,19 +121,21 @@ class Pieces:
         odd, number = np.unique(letters[bare], return_inverse=True)
         found[0, bare] = self.size + 1 + number
         chance = np.concatenate([self.chance, np.full(len(odd), UNKNOWN)])
-        found[found < 0] = self.size
 
+        # Every piece adds its start's sum to its end, in order of the letters before its end.
+        inside = found >= 0
+        inside[:, starts + sizes] = False
+        length, begin = np.nonzero(inside)
+        end = begin + length + 1
+        depth = (end - np.repeat(starts, sizes + 1)[begin]).astype(np.int16)
+        order = np.argsort(depth, kind="stable")
+        begin, end, weight = begin[order], end[order], chance[found[length, begin]][order]
         ahead = np.zeros(len(letters))
         ahead[first] = 1
-        order = np.argsort(-sizes, kind="stable")
-        active = len(sizes) - np.searchsorted(sizes[order][::-1], np.arange(1, sizes.max(initial=0) + 1), "left")
-        for t, n in enumerate(active, 1):
-            own = order[:n]
-            node, low = starts[own] + t, first[own]
-            for k in range(1, min(t, self.longest) + 1):
-                fits = node - k >= low
-                begin = np.where(fits, node - k, node)
-                ahead[node] += np.where(fits, ahead[begin] * chance[found[k - 1, begin]], 0)
+        bounds = np.cumsum(np.bincount(depth, minlength=1))
+        for a, b in zip(bounds[:-1], bounds[1:]):
+            np.add.at(ahead, end[a:b], ahead[begin[a:b]] * weight[a:b])
+        found[found < 0] = self.size
 
         doc = np.repeat(np.arange(len(texts)), np.diff(offsets))
         seed = W.mix(keys[doc] + np.arange(len(unit), dtype=np.uint64) - offsets[:-1].astype(np.uint64)[doc])
