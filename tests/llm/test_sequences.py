@@ -60,6 +60,31 @@ def test_windows_fill_with_related_documents():
     assert [len(w) for w in windows.values()] == [1, 1, 1, 1]
 
 
+def test_related_documents_meet_however_large_the_table(spark, tokenizers, monkeypatch):
+    """Made-up texts of 20 topics, far more than one shard holds: windows keep to one topic."""
+    random = np.random.default_rng(4)
+    topics = [["".join(random.choice(list("abcdefghijklmnop"), 7)) for _ in range(40)] for _ in range(20)]
+    rows = [(i, " ".join(random.choice(topics[i % 20], 60))) for i in range(800)]
+    monkeypatch.setattr(packing, "BYTES_PER_SHARD", sum(len(t) for _, t in rows) // 20)
+    found = packing.pack(spark.createDataFrame(rows, "doc_id long, text string").repartition(3),
+                         os.path.join(tokenizers, "word_bpe_49k.json"), length=1024, carry=["doc_id"]).collect()
+    assert sum(r.length for r in found) == sum({r["row"]["doc_id"]: r.doc_tokens for r in found}.values())
+    windows = {}
+    for r in found:
+        windows.setdefault(r.sequence_id, []).append(r["row"]["doc_id"] % 20)
+    alike = sum(max(map(w.count, w)) for w in windows.values())
+    assert alike > 0.8 * len(found)
+
+
+def test_copies_are_dealt_over_several_shards():
+    """Vectors that no split tells apart: 900 copies of one, and 100 others."""
+    vectors = np.random.default_rng(5).normal(size=(1000, packing.DIMENSIONS)).astype(np.float32)
+    vectors[:900] = vectors[0]
+    tree = packing._Tree(vectors, np.ones(1000), 100)
+    counts = np.bincount(tree.shard(vectors, np.random.default_rng(6)), minlength=tree.shards)
+    assert counts.sum() == 1000 and counts.max() < 200 and counts.min() > 0
+
+
 def test_sampled_pieces_are_reproducible_and_lossless(docs, tokenizers):
     path = os.path.join(tokenizers, "piece_bpe_32k.model")
     found = pieces.sample_pieces(docs, path)
