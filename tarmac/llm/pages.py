@@ -1,32 +1,35 @@
 """Main text of web pages by deducing each host's page template.
 
-Pages of one host are made from one template. A token is an element that holds
-other content, with its place in the page. Tokens that occur equally often on
-every page of a host (equal occurrence vectors) form a class; classes of tokens
-that come once a page nest into the template's frame. What the frame leaves open
-are slots; the slot with the most running text outside links and page furniture
-holds the article. Occurrence vectors are compared by a checksum that adds up
-over pages in any order, so a host's pages never meet in one task.
-
-The text is the slot's, whole, without furniture inside it. Pages without the
-host's slot fall back to their own article or main element, then to the whole
-body. Null and empty pages give an empty text; null urls form one host.
+Pages of one host are made from one or more templates. A token is an element that
+holds other content, with its place in the page. A token belongs to the template's
+frame if its own text is the same on every page that has it, or lies mostly in
+links. All other tokens are slots, which hold what the page itself says. Texts are
+compared by the smallest and largest checksum over all pages, in any order, so a
+host's pages never meet in one task.
+
+The text of a page is its article or main element, whole, without furniture
+inside it. Pages without one give all their slots, in page order. A page whose
+largest text counts as frame is a copy of others and keeps all its text, as do
+pages that share their tokens with too few others. Null and empty pages give an
+empty text; null urls form one host.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
+import zlib
 from collections import Counter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.tables import stored
 
-MIN_PAGES = 3           # pages that a template needs
-MIN_SHARE = 0.05        # of a host's pages that share a slot
+MIN_PAGES = 3           # pages that show a template
+MIN_SHARE = 0.05        # of a host's pages that share a token
 
 _SKIPPED = ("script", "style", "noscript", "template", "svg", "iframe", "object", "select", "button", "textarea", "title")
 _TOKEN = re.compile(
@@ -76,52 +79,53 @@ def _joined(path: list[tuple[str, str]]) -> str:
 
 
 def _tokens(batches):
-    """Per page and token: how often it occurs, and the letters of running text right inside it."""
+    """Per page and token with text: a checksum of its own text, and the letters of it outside and inside links."""
     for batch in batches:
         rows = []
         for host, number, page in zip(*(batch.column(c).to_pylist() for c in ("host", "page", "html"))):
-            seen, letters, before = Counter(), Counter(), []
-            for path, text, linked in blocks(page or ""):
-                if path is not before and len(path) > len(before):
-                    seen[_joined(path)] += 1
-                before = path
-                if not linked:
-                    letters[_joined(path)] += len(text.strip())
-            rows += [(host, number, token, n, letters[token]) for token, n in seen.items()]
-        kinds = [pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [[]] * 5, kinds)],
-                                         ["host", "page", "token", "n", "letters"])
+            said, letters, linked = {}, Counter(), Counter()
+            for path, text, link in blocks(page or ""):
+                if text := text.strip():
+                    token = _joined(path)
+                    said[token] = zlib.crc32(text.encode("utf-8", "replace"), said.get(token, 0))
+                    (linked if link else letters)[token] += len(text)
+            rows += [(host, number, token, crc, letters[token], linked[token]) for token, crc in said.items() if "!" not in token]
+        kinds = [pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [[]] * 6, kinds)],
+                                         ["host", "page", "token", "said", "letters", "linked"])
+
+
+def _key(token: str) -> bytes:
+    """A short key of a token, the same as in deduce_templates."""
+    return hashlib.md5(token.encode("utf-8", "replace")).digest()[:8]
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
-    """``host`` and its article ``slots``, best first, from ``host``, ``page`` and ``html``."""
-    tokens = pages.mapInArrow(_tokens, "host string, page long, token string, n long, letters long")
-    vectors = stored(tokens.groupBy("host", "token").agg(
-        F.bit_xor(F.xxhash64("page", "n")).alias("vector"), F.count("*").alias("pages"), F.max("n").alias("most"),
-        F.sum("letters").alias("letters")), "page_tokens")
-    own = Window.partitionBy("host")
-    frame = (vectors.withColumn("host_pages", F.max("pages").over(own))
-             .withColumn("class_size", F.count("*").over(Window.partitionBy("host", "vector")))
-             .where((F.col("most") == 1) & (F.col("pages") >= MIN_PAGES) & (F.col("class_size") >= 2)
-                    & (F.col("pages") >= MIN_SHARE * F.col("host_pages")) & ~F.col("token").contains("!") & (F.col("letters") > 0)))
-    return frame.groupBy("host").agg(F.sort_array(F.collect_list(F.struct(
-        (F.col("letters") / F.col("pages")).alias("letters"), "token")), asc=False).alias("slots")).select(
-        "host", F.col("slots.token").alias("slots"))
-
-
-def main_text(page: str | None, slots: list[str] | None) -> str:
-    """The text of the first slot that the page has, else of its article, else of its body."""
-    found = [(_joined(path), path, text) for path, text, _ in blocks(page or "")]
-    held = {path for path, _, text in found if text.strip()}
-    article = [p for p in held if re.search(r"(?:^|/)(?:article|main)\.", p) and "!" not in p]
-    slot = next((s for s in slots or [] if s in held and (not article or re.search(r"(?:^|/)(?:article|main)\.", s))), None)
-    if slot is not None:
-        inside = lambda path: path == slot or path.startswith(slot + "/")
-    elif article:
-        inside = lambda path: re.search(r"(?:^|/)(?:article|main)\.", path)
-    else:
-        inside = lambda path: True
-    return " ".join("".join(text if "!" not in path and inside(path) else " " for path, _, text in found).split())
+    """``host`` and the keys of the tokens in its ``frame``, from ``host``, ``page`` and ``html``."""
+    tokens = pages.mapInArrow(_tokens, "host string, page long, token string, said long, letters long, linked long")
+    same = (F.min("said") == F.max("said")) & (F.min("page") < F.max("page"))
+    found = tokens.groupBy("host", "token").agg(
+        F.count("*").alias("pages"), (same | (F.sum("linked") > F.sum("letters"))).alias("framed"))
+    sizes = stored(found, "page_tokens")
+    largest = sizes.groupBy("host").agg(F.max("pages").alias("host_pages"))
+    return (sizes.join(largest, "host").where((F.col("pages") >= MIN_PAGES) & F.col("framed")
+                                              & (F.col("pages") >= MIN_SHARE * F.col("host_pages")))
+            .groupBy("host").agg(F.collect_list(F.unhex(F.substring(F.md5(F.col("token").cast("binary")), 1, 16))).alias("frame")))
+
+
+def main_text(page: str | None, frame: list[bytes] | None) -> str:
+    """The text of the page's article, else all its text outside the template's frame."""
+    found = [(_joined(path), text, linked) for path, text, linked in blocks(page or "")]
+    letters = Counter()
+    for path, text, linked in found:
+        if "!" not in path and text.strip():
+            letters[path] += 0 if linked else len(text.strip())
+    kept = {path for path in letters if re.search(r"(?:^|/)(?:article|main)\.", path)}
+    if not kept and letters:
+        known = set(frame or ())
+        slots = {path for path in letters if _key(path) not in known}
+        kept = slots if max(letters, key=letters.get) in slots else set(letters)
+    return " ".join("".join(text if path in kept else " " for path, text, _ in found).split())
 
 
 def extract_text(pages: DataFrame, url: str = "url", page: str = "html", carry: list[str] | None = None) -> DataFrame:
@@ -132,8 +136,8 @@ def extract_text(pages: DataFrame, url: str = "url", page: str = "html", carry:
 
     def extract(batches):
         for batch in batches:
-            texts = [main_text(p, s) for p, s in zip(batch.column("html").to_pylist(), batch.column("slots").to_pylist())]
+            texts = [main_text(p, s) for p, s in zip(batch.column("html").to_pylist(), batch.column("frame").to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], ["row", "text"])
 
-    joined = rows.join(templates, "host", "left").select("row", "html", "slots")
+    joined = rows.join(templates, "host", "left").select("row", "html", "frame")
     return joined.mapInArrow(extract, joined.select("row", F.lit(None).cast("string").alias("text")).schema)

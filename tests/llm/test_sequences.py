@@ -134,3 +134,16 @@ def test_main_text_without_page_furniture(spark):
     assert texts[3] == "T3 a&b bold3 next end"
     assert texts[12] == "Long story number 2."
     assert (texts[20], texts[21], texts[22]) == ("plain text <here", "", "")
+
+
+def test_main_text_keeps_every_slot(spark):
+    """Made-up pages: an article in several boxes, the same without an article element, and copies of one page."""
+    boxes = "<h1>T{0}</h1><div class=lead>Lead {0}.</div><div class=body>A long body number {0}.</div>"
+    plain = "<div class=x><a href=/a>Menu {0}</a> | <a href=/b>More</a></div><div class=y>Same on all pages</div>"
+    rows = [(i, f"https://one.example/{i}", page(i, f"<article>{boxes.format(i)}</article>")) for i in range(4)]
+    rows += [(10 + i, f"https://two.example/{i}", page(i, plain.format(i) + f"<div id=text>{boxes.format(i)}</div>")) for i in range(4)]
+    rows += [(20 + i, f"https://three.example/{i}", page(i, f"<div id=text>{boxes.format(7)}</div>")) for i in range(4)]
+    found = pages.extract_text(spark.createDataFrame(rows, "page_id int, url string, html string"))
+    texts = {r["row"]["page_id"]: r["text"] for r in found.collect()}
+    for i, number in ((2, 2), (12, 2), (22, 7)):
+        assert texts[i] == f"T{number} Lead {number}. A long body number {number}."
