@@ -28,8 +28,7 @@ from pyspark.sql import functions as F
 
 from tarmac.llm.tables import stored
 
-MIN_PAGES = 3           # pages that show a template
-MIN_SHARE = 0.05        # of a host's pages that share a token
+MIN_PAGES = 3  # pages that show a template
 
 _SKIPPED = ("script", "style", "noscript", "template", "svg", "iframe", "object", "select", "button", "textarea", "title")
 _TOKEN = re.compile(
@@ -106,11 +105,8 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     same = (F.min("said") == F.max("said")) & (F.min("page") < F.max("page"))
     found = tokens.groupBy("host", "token").agg(
         F.count("*").alias("pages"), (same | (F.sum("linked") > F.sum("letters"))).alias("framed"))
-    sizes = stored(found, "page_tokens")
-    largest = sizes.groupBy("host").agg(F.max("pages").alias("host_pages"))
-    return (sizes.join(largest, "host").where((F.col("pages") >= MIN_PAGES) & F.col("framed")
-                                              & (F.col("pages") >= MIN_SHARE * F.col("host_pages")))
-            .groupBy("host").agg(F.collect_list(F.unhex(F.substring(F.md5(F.col("token").cast("binary")), 1, 16))).alias("frame")))
+    return found.where((F.col("pages") >= MIN_PAGES) & F.col("framed")).groupBy("host").agg(
+        F.collect_list(F.unhex(F.substring(F.md5(F.col("token").cast("binary")), 1, 16))).alias("frame"))
 
 
 def main_text(page: str | None, frame: list[bytes] | None) -> str:

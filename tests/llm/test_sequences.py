@@ -147,3 +147,13 @@ def test_main_text_keeps_every_slot(spark):
     texts = {r["row"]["page_id"]: r["text"] for r in found.collect()}
     for i, number in ((2, 2), (12, 2), (22, 7)):
         assert texts[i] == f"T{number} Lead {number}. A long body number {number}."
+
+
+def test_rare_layouts_of_large_hosts_have_a_template(spark):
+    """Made-up pages: four of one layout at a host with two hundred of another."""
+    rows = [(i, f"https://one.example/{i}", page(i, f"<div id=text>Story {i}</div>")) for i in range(200)]
+    rows += [(200 + i, f"https://one.example/r/{i}", page(i, f"<div class=x>Same on all</div><div id=rare>Report {i} in full</div>"))
+             for i in range(4)]
+    found = pages.extract_text(spark.createDataFrame(rows, "page_id int, url string, html string"))
+    texts = {r["row"]["page_id"]: r["text"] for r in found.collect()}
+    assert (texts[7], texts[202]) == ("Story 7", "Report 2 in full")
