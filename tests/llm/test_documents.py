@@ -1,5 +1,6 @@
 """Corpus operators on small made-up documents, against plain brute-force versions."""
 
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -157,6 +158,24 @@ def test_licenses_match_whatever_the_layout(spark):
     assert {r["row"]["id"]: r["license"] for r in found.collect()} == {1: "MIT", 2: "MIT", 3: None, 4: None, 5: None, 6: "MIT-notice"}
 
 
+def test_whole_licenses_match_with_any_title_and_holder(spark):
+    """Made-up holders on top of real licence texts."""
+    texts = dict(zip(*licenses.known_texts().select(["license", "text"]).to_pydict().values()))
+    folder = Path(licenses.__file__).with_name("license_texts")
+    whole = {f.stem: f.read_text(encoding="utf-8") for f in folder.glob("*.txt")}
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0"} <= set(whole) <= set(texts)
+    rows = [*whole.items()]
+    for line in ("Copyright The Authors 2020", "Copyright Someone Invented", "Copyright (c) 2020 One Invented,\nTwo Invented, \nThree Invented",
+                 "(c) Copyright 2020 Someone", "Portions Copyright 2020 Someone\nAll rights reserved."):
+        rows.append(("MIT", f"MIT License\n\n{line}\n\n{licenses.KNOWN['MIT']}"))
+    rows.append(("Apache-2.0", whole["Apache-2.0"][whole["Apache-2.0"].index("TERMS AND"):].split("APPENDIX")[0]))
+    rows.append(("BSD-3-Clause", "Copyright 2020, Invented Ltd\n" + whole["BSD-3-Clause"].replace("the copyright holder nor", "Invented Ltd nor")
+                 .replace("1. ", "* ").replace("2. ", "* ").replace("3. ", "* ")))
+    rows.append((None, whole["GPL-2.0"].replace("WITHOUT WARRANTY", "WITH WARRANTY")))
+    found = licenses.match_licenses(spark.createDataFrame(rows, "want string, text string")).collect()
+    assert [(r["row"]["want"], r["license"]) for r in found if r["row"]["want"] != r["license"]] == []
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     assert repeats.cut_repeats(none).count() == near.near_duplicates(none).count() == quality.judge_documents(none).count() == 0
