@@ -448,6 +448,12 @@ def assess_risk(spark, folder):
 
 # Prediction log and dashboard ------------------------------------------------
 
+def log_assessments(spark, folder, log_path):
+    """Assess every accepted, known request and append the results to the log at ``log_path``."""
+    assessed = A.assess_risk(T.read_requests(spark, folder), evidence(spark, folder), fit_monthly_model(spark, folder))
+    sinks.append_predictions(A.to_log_rows(assessed), log_path)
+
+
 def recent_predictions(spark, folder):
     return L.recent_predictions(T.read_prediction_log(spark, folder), k=50)
 

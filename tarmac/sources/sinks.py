@@ -1,7 +1,7 @@
 """Writers and readers for the published outputs.
 
 Outputs are Parquet folders written with ``overwrite`` (a rerun replaces the
-previous output).
+previous output), except the prediction log, which only grows.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators.flights import EVIDENCE_COLUMNS
+from tarmac.sources.tables import LOG_SCHEMA
 
 EVIDENCE_SCHEMA = ("grain string, carrier string, airport string, month int, flights bigint, "
                    "completed bigint, delayed bigint, cancelled bigint, diverted bigint, "
@@ -61,3 +62,9 @@ def load_evidence(spark: SparkSession, path: str) -> tuple[DataFrame, bool]:
     if not _exists(spark, f"{path}/table"):
         return spark.createDataFrame([], EVIDENCE_SCHEMA), False
     return spark.read.schema(EVIDENCE_SCHEMA).parquet(f"{path}/table"), True
+
+
+def append_predictions(rows: DataFrame, path: str) -> None:
+    """Append assessed rows to the prediction log under its declared schema."""
+    fields = [field.split(" ") for field in LOG_SCHEMA.split(", ")]
+    rows.select(*(F.col(name).cast(kind).alias(name) for name, kind in fields)).write.mode("append").parquet(path)
