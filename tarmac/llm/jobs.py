@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import licenses, markov, near, neighbours, packing, pages, pieces, quality, repeats, toxicity
+from tarmac.llm import (licenses, markov, near, neighbours, packing, pages, pieces, quality, ranking, repeats, token_counts,
+                        toxicity)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -98,3 +99,15 @@ def license_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The canonical digest of every document, and the licence whose text it is."""
     found = licenses.match_licenses(table(spark, folder, "documents"), carry=["doc_id"])
     return found.select("row.doc_id", "digest", "license")
+
+
+def text_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a context of 2048 tokens."""
+    found = token_counts.count_tokens(table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), carry=["doc_id"])
+    return found.select("row.doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    found = ranking.rank_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"), k=10)
+    return found.select("query.item_id", "rank", F.col("id").alias("doc_id"), "score")
