@@ -17,8 +17,12 @@ from tarmac.operators.grains import grouped_by_grains
 from tarmac.sources.tables import DELAY_CAUSE_COLUMNS, DELAY_MEASURES, select_named
 
 HISTORY_COLUMNS = DELAY_CAUSE_COLUMNS + ("delay_rate", "is_delay_heavy", "period_date")
+HISTORY_SCHEMA = ("month int, carrier string, carrier_name string, airport string, airport_name string, "
+                  + "".join(f"{c} double, " for c in DELAY_MEASURES)
+                  + "delay_rate double, is_delay_heavy int, period_date date, year int")
 PROFILE_GRAINS = ("CAM", "CA", "AM", "CM", "M", "A", "C")
 MEDIAN_GRAINS = ("CAM", "CA", "AM", "CM", "M", "overall")
+EVIDENCE_GRAINS = (*PROFILE_GRAINS, "overall")
 
 
 def _whole_number(col: str):
@@ -189,19 +193,25 @@ def suggest_scenarios(history: DataFrame, min_arrivals: float = 1000,
 
 
 def profile_sums(history: DataFrame, grains=PROFILE_GRAINS) -> DataFrame:
-    """Additive sums behind every history profile, at each grain, years pooled."""
+    """Additive sums and the exact median of monthly arrivals, at each grain, years pooled.
+
+    Rows are first added up per carrier, airport, month and arrival count. A median
+    needs only how often each count occurs, so all grains roll up from these rows in
+    one pass over history.
+    """
     zero = F.lit(0.0)
+    measures = {"delayed": "arr_del15", "_cancelled": "arr_cancelled", "_diverted": "arr_diverted", "_delay_minutes": "arr_delay",
+                **{f"_{key}_minutes": f"{key}_delay" for _, key, _ in CAUSES}}
+    counts = history.groupBy("carrier", "airport", "month", "arr_flights").agg(
+        F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_set("year")).alias("years"),
+        *[F.coalesce(F.sum(source), zero).alias(name) for name, source in measures.items()])
     return grouped_by_grains(
-        history, grains,
-        F.count(F.lit(1)).alias("records"),
-        F.sort_array(F.collect_set("year")).alias("years"),
-        F.coalesce(F.sum("arr_flights"), zero).alias("arrivals"),
-        F.coalesce(F.sum("arr_del15"), zero).alias("delayed"),
-        F.coalesce(F.sum("arr_cancelled"), zero).alias("_cancelled"),
-        F.coalesce(F.sum("arr_diverted"), zero).alias("_diverted"),
-        F.coalesce(F.sum("arr_delay"), zero).alias("_delay_minutes"),
-        *[F.coalesce(F.sum(f"{key}_delay"), zero).alias(f"_{key}_minutes")
-          for _, key, _ in CAUSES],
+        counts, grains,
+        F.sum("n").alias("records"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("years")))).alias("years"),
+        F.sum(F.col("arr_flights") * F.col("n")).alias("arrivals"),
+        *[F.sum(name).alias(name) for name in measures],
+        F.expr("percentile(arr_flights, 0.5, n)").alias("median_arrivals"),
     )
 
 
@@ -210,20 +220,21 @@ PROFILE_COLUMNS = ("grain", "carrier", "airport", "month", "records", "years", "
                    "diversion_rate")
 
 
-def profiles_from_sums(sums: DataFrame) -> DataFrame:
+def history_evidence(history: DataFrame, grains=EVIDENCE_GRAINS) -> DataFrame:
+    """Arrival-weighted delay profile and median arrivals of every group, at each grain and overall."""
     arrivals, delayed = F.col("arrivals"), F.col("delayed")
-    return sums.select(
+    return profile_sums(history, grains).select(
         "grain", "carrier", "airport", "month", "records", "years", "arrivals", "delayed",
         round_half_even(ratio(delayed, arrivals), 4).alias("delay_rate"),
         round_half_even(ratio(F.col("_delay_minutes"), delayed), 1).alias("minutes_per_delay"),
         round_half_even(ratio(F.col("_cancelled"), arrivals), 4).alias("cancel_rate"),
-        round_half_even(ratio(F.col("_diverted"), arrivals), 4).alias("diversion_rate"),
+        round_half_even(ratio(F.col("_diverted"), arrivals), 4).alias("diversion_rate"), "median_arrivals",
     )
 
 
 def history_profiles(history: DataFrame, grains=PROFILE_GRAINS) -> DataFrame:
     """Arrival-weighted delay profiles at the seven grains of C, A and M."""
-    return profiles_from_sums(profile_sums(history, grains))
+    return history_evidence(history, grains).select(*PROFILE_COLUMNS)
 
 
 def cause_breakdown_from_sums(sums: DataFrame) -> DataFrame:
@@ -260,17 +271,8 @@ def rank_causes(breakdown: DataFrame, k: int = 4) -> DataFrame:
 
 
 def arrival_medians(history: DataFrame, grains=MEDIAN_GRAINS) -> DataFrame:
-    """Exact interpolated median of monthly arrivals per grain and overall.
-
-    ``median`` keeps a value-to-count map per group, so memory follows the
-    number of distinct arrival counts, not the number of rows, and the map
-    merges partially before the shuffle.
-    """
-    return grouped_by_grains(
-        history, grains,
-        F.count(F.lit(1)).alias("records"),
-        F.median("arr_flights").alias("median_arrivals"),
-    )
+    """Exact interpolated median of monthly arrivals per grain and overall."""
+    return profile_sums(history, grains).select("grain", "carrier", "airport", "month", "records", "median_arrivals")
 
 
 def training_profile(df: DataFrame, label: str, key_columns) -> DataFrame:

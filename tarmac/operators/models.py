@@ -110,7 +110,7 @@ def with_class_weights(train: DataFrame, label: str, weight_col: str = "weight")
 
 # Tree bagging follows partitions and row order, so training inputs are always dealt alike.
 TRAINING_PARTITIONS = 16
-# Labelled rows that a departure model is fitted on at most, taken by row hash.
+# Labelled rows that a departure model is fitted on at most.
 MAX_TRAINING_ROWS = 100_000
 
 
@@ -120,9 +120,22 @@ def dealt(df: DataFrame) -> DataFrame:
 
 
 def bounded(df: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
-    """About ``max_rows`` rows chosen by the hash of their values, or all if there are fewer."""
-    share = min(1.0, max_rows / max(1, df.count()))
-    return df if share == 1 else df.where(F.pmod(F.xxhash64(*df.columns), F.lit(1_000_000)) < int(share * 1_000_000))
+    """Exactly ``max_rows`` rows, or all if there are fewer; the same ones however the rows are dealt.
+
+    Equal rows are counted and numbered, which gives each row a key of its own. The
+    rows whose key has the least hashes are taken: a threshold leaves a few more than
+    asked for, and only those are put in order.
+    """
+    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    total = groups.agg(F.sum("_n")).first()[0] or 0
+    if total <= max_rows:
+        return df
+    # Copies are numbered in blocks, so that no row holds a long list.
+    blocks = groups.withColumn("_from", F.explode(F.expr("sequence(0L, _n - 1, 10000L)")))
+    rows = blocks.withColumn("_copy", F.explode(F.expr("sequence(_from, least(_n, _from + 10000) - 1)")))
+    share = min(1.0, (max_rows + 10 * max_rows**0.5 + 100) / total)  # ten deviations above
+    hashed = rows.withColumn("_hash", F.xxhash64(*df.columns, "_copy")).where(F.col("_hash") < min(int(share * 2**64), 2**64 - 1) - 2**63)
+    return hashed.orderBy("_hash", *df.columns, "_copy").limit(max_rows).select(*df.columns)
 
 
 def feature_pipeline(categorical, numeric, prefix: str = "") -> list:

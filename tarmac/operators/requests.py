@@ -6,7 +6,7 @@ requests are returned with an error code, never raised.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions import ascii_digits, normalize_code, strip_ws
@@ -23,7 +23,8 @@ def earliest_per_request(raw: DataFrame) -> DataFrame:
     millions of times still shuffles one row per task.
     """
     cols = [c for c in raw.columns if c not in ("request_id",)]
-    first = F.min_by(F.struct(*cols), F.col("received_at")).alias("_first")
+    # In a struct, a null time orders first instead of leaving its row out.
+    first = F.min_by(F.struct(*cols), F.struct("received_at")).alias("_first")
     return raw.groupBy("request_id").agg(first).select("request_id", "_first.*")
 
 
@@ -34,7 +35,11 @@ def validate_scenarios(raw: DataFrame, strict: bool = False) -> DataFrame:
     carrier length not 2 or 3, airport length not 3. ``strict`` adds the
     entry form's rules: alphanumeric carrier and alphabetic airport.
     """
-    df = earliest_per_request(raw)
+    return _checked(earliest_per_request(raw), strict)
+
+
+def _checked(df: DataFrame, strict: bool = False) -> DataFrame:
+    """Normalised codes, integer month and first ``error`` of each row."""
     carrier, airport = normalize_code("carrier"), normalize_code("airport")
     month_text = strip_ws(F.col("month").cast("string"))
     is_integer = month_text.rlike(_INTEGER_TEXT)
@@ -50,12 +55,8 @@ def validate_scenarios(raw: DataFrame, strict: bool = False) -> DataFrame:
     if strict:
         error = (error.when(~carrier.rlike(r"^[A-Z0-9]+$"), "invalid_carrier")
                  .when(~airport.rlike(r"^[A-Z]+$"), "invalid_airport"))
-    keep = [c for c in df.columns if c not in ("request_id", "received_at", "carrier", "airport",
-                                               "month")]
-    return df.select(
-        "request_id", "received_at", carrier.alias("carrier"), airport.alias("airport"),
-        month_value.alias("month"), error.alias("error"), *keep,
-    )
+    changed = {"carrier": carrier, "airport": airport, "month": month_value}
+    return df.select(*[changed.get(c, F.col(c)).alias(c) for c in df.columns], error.alias("error"))
 
 
 def accepted_requests(raw: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def known_codes(history: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def check_known_codes(requests: DataFrame, history: DataFrame) -> DataFrame:
-    """Whether each request's carrier and airport occur anywhere in history.
+    """Whether each request's carrier and airport occur anywhere in history or a summary of it.
 
     The code lists are bounded by the code domain; the joins are left joins
     that adaptive execution broadcasts. ``errors`` lists 'unknown_carrier'
@@ -95,3 +96,32 @@ def known_requests(requests: DataFrame, history: DataFrame) -> DataFrame:
     """Requests whose carrier and airport both occur in history."""
     return (check_known_codes(requests, history).where(F.size("errors") == 0)
             .drop("carrier_known", "airport_known", "errors"))
+
+
+def _scenario(supplied: str) -> Column:
+    """A request's scenario as one key, a supplied volume of 0 being none."""
+    return F.struct("carrier", "airport", "month", F.coalesce(supplied, F.lit(0)).alias("supplied"))
+
+
+def scenarios(raw: DataFrame) -> DataFrame:
+    """The distinct scenarios that valid requests ask for: carrier, airport, month, arr_flights and ``scenario``, their key.
+
+    Retries repeat a request's content, so copies need not be removed first: each
+    task reduces its rows to their few distinct scenarios before the shuffle.
+    """
+    asked = _checked(raw).where(F.col("error").isNull()).select(_scenario("arr_flights").alias("scenario")).distinct()
+    return asked.select("scenario.carrier", "scenario.airport", "scenario.month",
+                        F.nullif("scenario.supplied", F.lit(0)).alias("arr_flights"), "scenario")
+
+
+def with_scenarios(requests: DataFrame, found: DataFrame, how: str = "inner") -> DataFrame:
+    """Join what was found for each scenario to the requests that ask for it.
+
+    Columns of ``found`` other than the keys replace those of ``requests`` that have the same name.
+    """
+    new = [c for c in found.columns if c not in ("carrier", "airport", "month", "scenario")]
+    kept = [c for c in requests.columns if c not in new]
+    asked = requests.select(*kept, _scenario("arr_flights").alias("_asked"))
+    side = found.select(F.col("scenario").alias("_found"), *new)
+    same = [F.col(f"_asked.{k}") == F.col(f"_found.{k}") for k in ("carrier", "airport", "month", "supplied")]
+    return asked.join(side, same, how).select(*kept, *new)

@@ -1,10 +1,9 @@
 """Assess scenarios against all evidence layers in one lazy plan.
 
-The evidence tables (history profiles, arrival medians, flight evidence,
-weather profiles) are aggregated once; requests then meet them through
-equi-joins on bounded, code-domain tables that adaptive execution
-broadcasts, so scoring a table or a stream of requests adds no shuffle of
-the request side beyond de-duplicating request ids.
+The evidence tables (history, flight evidence, weather profiles) are
+aggregated once. Requests are reduced to their distinct scenarios, which are
+scored against them and joined back, so the work of scoring follows the number
+of scenarios and only de-duplicating request ids shuffles the requests.
 """
 
 from __future__ import annotations
@@ -27,29 +26,31 @@ from tarmac.operators import weather as W
 
 @dataclass
 class Evidence:
-    """The evidence tables requests are scored against."""
+    """The evidence tables scenarios are scored against; ``history`` is that of ``history_evidence``."""
 
     history: DataFrame
-    profiles: DataFrame
-    medians: DataFrame
     flights: DataFrame | None = None
     weather: DataFrame | None = None
     overrides: DataFrame | None = None
 
 
-def score_requests(requests: DataFrame, evidence: Evidence, probability: str = "p") -> DataFrame:
-    """Attach every evidence layer to known requests and blend them.
+def with_evidence(scenarios: DataFrame, evidence: Evidence) -> DataFrame:
+    """Add the flight evidence ``flight`` (if that layer was asked for) and the history evidence ``history``."""
+    found = S.flight_context(scenarios, evidence.flights) if evidence.flights is not None else scenarios
+    return C.with_history(found, evidence.history)
 
-    ``requests`` carries carrier, airport, month and the model probability
-    column ``probability``. Adds the history context and baselines,
-    reliability and history label, the ``flight`` and ``weather`` structs,
-    the weather pressure ``wx``, the usable ``layers`` and the ``blend``.
+
+def score_scenarios(scenarios: DataFrame, evidence: Evidence, probability: str = "p") -> DataFrame:
+    """Blend all evidence layers of scenarios.
+
+    ``scenarios`` carries carrier, airport, month, what ``with_evidence`` adds
+    and the model probability column ``probability``. Adds the history
+    context and baselines, reliability and history label, the ``weather``
+    struct, the weather pressure ``wx``, the usable ``layers`` and the ``blend``.
     """
-    df = C.history_context(requests, evidence.profiles)
-    df = C.history_baselines(df, evidence.profiles)
+    df = C.history_baselines(C.history_context(scenarios)).drop("history")
     df = C.grade_reliability(df)
     df = C.history_risk_label(df, probability)
-    df = S.flight_context(df, evidence.flights)
     df = W.weather_context(df, evidence.overrides, evidence.weather)
     df = df.withColumn("wx", W.weather_pressure(F.col("weather")))
     layers = S.evidence_layers(F.col(probability), F.col("delay_rate"), F.col("reliability"),
@@ -57,17 +58,9 @@ def score_requests(requests: DataFrame, evidence: Evidence, probability: str = "
     return df.withColumn("layers", layers).withColumn("blend", S.blend(F.col("layers")))
 
 
-def screened_requests(raw: DataFrame, history: DataFrame) -> DataFrame:
-    """Every distinct request with its first error (validation, then unknown codes)."""
-    validated = Q.validate_scenarios(raw)
-    checked = Q.check_known_codes(validated, history)
-    error = F.coalesce(F.col("error"), F.get(F.col("errors"), 0))
-    return checked.withColumn("error", error).drop("carrier_known", "airport_known", "errors")
-
-
-def model_inputs(known: DataFrame, evidence: Evidence) -> DataFrame:
-    """Known requests with their imputed monthly arrivals."""
-    return C.estimate_arrivals(known, evidence.medians)
+def known_scenarios(raw: DataFrame, evidence: Evidence) -> DataFrame:
+    """Distinct scenarios of valid requests whose carrier and airport occur in history, with their evidence."""
+    return with_evidence(Q.scenarios(raw), evidence).where(F.size(C.unknown_codes()) == 0)
 
 
 ANALYSIS_COLUMNS = ("request_id", "error", "arr_flights", "prediction", "delay_probability",
@@ -78,41 +71,38 @@ ANALYSIS_COLUMNS = ("request_id", "error", "arr_flights", "prediction", "delay_p
 def analyze_scenarios(raw: DataFrame, evidence: Evidence, model: PipelineModel) -> DataFrame:
     """Analyse every request: validation, known codes, volume, model, history and label.
 
-    Rejected rows keep their error and nulls elsewhere; nothing is saved.
+    Each distinct scenario is analysed once. Rejected rows keep their error and
+    nulls elsewhere; nothing is saved.
     """
-    screened = screened_requests(raw, evidence.history)
-    ok = screened.where(F.col("error").isNull())
-    predicted = M.predict_delay(model, model_inputs(ok, evidence))
-    df = C.history_context(predicted, evidence.profiles)
-    df = C.history_baselines(df, evidence.profiles)
-    df = C.grade_reliability(df)
-    df = C.history_risk_label(df, "delay_probability")
-    good = df.select("request_id", "error", "arr_flights", "prediction", "delay_probability",
-                     "context_grain", F.col("delay_rate").alias("context_delay_rate"),
-                     "month_delay_rate", "rate_vs_month", "reliability", "label")
-    bad = screened.where(F.col("error").isNotNull()).select(
-        "request_id", "error", *[F.lit(None).cast(t).alias(c) for c, t in (
-            ("arr_flights", "bigint"), ("prediction", "int"), ("delay_probability", "double"),
-            ("context_grain", "string"), ("context_delay_rate", "double"),
-            ("month_delay_rate", "double"), ("rate_vs_month", "double"),
-            ("reliability", "string"), ("label", "string"))])
-    return good.unionByName(bad)
-
-
-LOG_COLUMNS = ("id", "carrier", "airport", "month", "arr_flights", "prediction", "prediction_label",
-               "delay_probability", "final_risk_score", "created_at")
-
-
-def assess_risk(raw: DataFrame, evidence: Evidence, model: PipelineModel) -> DataFrame:
+    found = C.with_history(Q.scenarios(raw), evidence.history).withColumn("unknown", F.get(C.unknown_codes(), 0))
+    found = C.history_baselines(C.history_context(C.estimate_arrivals(found)))
+    found = C.history_risk_label(C.grade_reliability(M.predict_delay(model, found.drop("history"))), "delay_probability")
+    found = found.withColumnRenamed("delay_rate", "context_delay_rate")
+    results = [c for c in ANALYSIS_COLUMNS if c not in ("request_id", "error")]
+    shown = [F.when(F.col("unknown").isNull(), F.col(c)).alias(c) for c in results]
+    joined = Q.with_scenarios(Q.validate_scenarios(raw), found.select("scenario", "unknown", *shown), how="left")
+    # A rejected request has no scenario of its own, but its codes may equal those of a valid one.
+    valid = F.col("error").isNull()
+    return joined.select("request_id", F.coalesce("error", "unknown").alias("error"), *[F.when(valid, F.col(c)).alias(c) for c in results])
+
+
+def assess_risk(raw: DataFrame, evidence: Evidence, model: PipelineModel, latest: DataFrame | None = None) -> DataFrame:
     """Assess every accepted, known request with the full evidence blend.
 
+    Each distinct scenario is assessed once, however many requests ask for it.
     Returns the wide scored table (one row per request id); ``to_log_rows``
-    projects it onto the prediction log.
+    projects it onto the prediction log. With the ``latest`` station reports,
+    ``current_weather`` shows that of the scenario's airport.
     """
-    screened = screened_requests(raw, evidence.history)
-    ok = screened.where(F.col("error").isNull())
-    predicted = M.predict_delay(model, model_inputs(ok, evidence))
-    return score_requests(predicted, evidence, "delay_probability")
+    predicted = M.predict_delay(model, C.estimate_arrivals(known_scenarios(raw, evidence)))
+    scored = score_scenarios(predicted, evidence, "delay_probability")
+    if latest is not None:
+        scored = current_weather(scored, evidence.overrides, latest, "current_weather")
+    return Q.with_scenarios(Q.accepted_requests(raw), scored)
+
+
+LOG_COLUMNS = ("id", "carrier", "airport", "month", "arr_flights", "prediction", "prediction_label",
+               "delay_probability", "final_risk_score", "created_at")
 
 
 def to_log_rows(assessed: DataFrame) -> DataFrame:
@@ -125,30 +115,22 @@ def to_log_rows(assessed: DataFrame) -> DataFrame:
         F.col("received_at").alias("created_at"))
 
 
-def current_weather(requests: DataFrame, overrides: DataFrame, latest: DataFrame) -> DataFrame:
-    """The latest current-weather report of each request's station, with its risk.
+def current_weather(airports: DataFrame, overrides: DataFrame, latest: DataFrame, out: str = "report") -> DataFrame:
+    """Add the struct ``out``: the latest current-weather report of each row's airport, with its risk.
 
     Shown next to an assessment only; it never enters the blend.
     """
-    df = W.with_station_ids(requests, overrides).withColumnRenamed("icao", "station")
-    side = latest.select(F.col("station").alias("_lt_station"), "payload_id",
-                         F.col("observation_time"), "flight_category", "raw_text",
-                         "visibility_miles", "wind_speed_kt", "wind_gust_kt")
-    joined = df.join(side, F.col("station") == F.col("_lt_station"), "left")
-    available = F.col("_lt_station").isNotNull()
-    risk = R.report_risk_struct()
-    return (joined.withColumn("available", available)
-            .withColumn("_risk", risk)
-            .select(*requests.columns, "station", "available", "observation_time",
-                    "flight_category",
-                    F.when(available, F.col("_risk.points")).alias("points"),
-                    F.col("_risk.level").alias("level"))
-            .drop("_lt_station"))
+    side = latest.withColumn("available", F.lit(True)).withColumn("_risk", R.report_risk_struct()).select(
+        F.col("station").alias("_station"), "available", "observation_time", "flight_category", "_risk.points", "_risk.level")
+    joined = W.with_station_ids(airports, overrides).join(side, F.col("icao") == F.col("_station"), "left")
+    return joined.select(*airports.columns, F.struct(
+        F.col("icao").alias("station"), F.coalesce("available", F.lit(False)).alias("available"), "observation_time",
+        "flight_category", "points", F.coalesce("level", F.lit("Unknown")).alias("level")).alias(out))
 
 
 def grid_scenarios(history: DataFrame) -> DataFrame:
     """Every carrier-airport pair of history in each of the twelve months."""
-    pairs = history.select("carrier", "airport").distinct()
+    pairs = history.select("carrier", "airport").dropna().distinct()
     return pairs.select("carrier", "airport", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"))
 
 
@@ -160,7 +142,7 @@ SCORECARD_COLUMNS = ("airport", "month", "history_delay_rate", "history_arrivals
 
 def airport_month_scorecard(evidence: Evidence) -> DataFrame:
     """One row per airport and month with history, flight and weather evidence."""
-    hist = evidence.profiles.where(F.col("grain") == "AM").select(
+    hist = evidence.history.where(F.col("grain") == "AM").select(
         "airport", "month", F.col("delay_rate").alias("history_delay_rate"),
         F.col("arrivals").alias("history_arrivals"))
     fl = evidence.flights.where(F.col("grain") == "AM").select(

@@ -27,13 +27,24 @@ from tarmac.plans import dashboard as D
 from tarmac.sources import published as P
 from tarmac.sources import sinks
 from tarmac.sources import tables as T
+from tarmac.sources.loads import FlightLoads
 
 
 # Shared inputs -------------------------------------------------------------
 
 def history(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned history, read through the one normalising cleaner."""
-    return H.clean_delay_history(T.read_delay_causes(spark, folder))
+    """The published history, cleaned and published first if its raw table has changed."""
+    path = P.load_or_publish(spark, "history", _inputs(folder, "delay_causes"), lambda p: _write_history(spark, folder, p))
+    return _read_history(spark, path)
+
+
+def _write_history(spark: SparkSession, folder: str, path: str) -> None:
+    cleaned = H.clean_delay_history(T.read_delay_causes(spark, folder))
+    sinks.write_table(cleaned.select(*H.HISTORY_COLUMNS), path, partition_by=["year"])
+
+
+def _read_history(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(H.HISTORY_SCHEMA).parquet(path).select(*H.HISTORY_COLUMNS)
 
 
 def accepted(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,12 +52,6 @@ def accepted(spark: SparkSession, folder: str) -> DataFrame:
     return Q.accepted_requests(T.read_requests(spark, folder))
 
 
-def known(spark: SparkSession, folder: str, hist: DataFrame | None = None) -> DataFrame:
-    """Validated requests whose carrier and airport both occur in history."""
-    hist = hist if hist is not None else history(spark, folder)
-    return Q.known_requests(accepted(spark, folder), hist)
-
-
 def _inputs(folder: str, *names: str) -> list[str]:
     return [T.table_path(folder, n) for n in names]
 
@@ -63,28 +68,53 @@ def _layer(spark: SparkSession, folder: str, name: str, source: str, build) -> D
     return spark.read.parquet(path)
 
 
+def history_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile and median arrivals of every history group, as published for the folder's history."""
+    return _layer(spark, folder, "history", "delay_causes", lambda: H.history_evidence(history(spark, folder)))
+
+
+def flight_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """The published flight evidence: that of the folded loads where the folder has any, else of the whole flight table."""
+    loads = flight_loads(spark, folder)
+    if loads.exists():
+        return loads.evidence()
+    if not P.exists(spark, T.table_path(folder, "flights")):
+        return spark.createDataFrame([], sinks.EVIDENCE_SCHEMA)
+    path = P.load_or_publish(spark, "flight_evidence", _inputs(folder, "flights"), lambda p: _write_flight_evidence(spark, folder, p))
+    return sinks.load_evidence(spark, path)[0]
+
+
+def _write_flight_evidence(spark: SparkSession, folder: str, path: str) -> None:
+    table = FL.build_flight_evidence(T.read_flights(spark, folder))
+    sinks.publish_evidence(table, path, source="flights", reference_year=REFERENCE_YEAR)
+
+
+def flight_loads(spark: SparkSession, folder: str) -> FlightLoads:
+    """The flight totals of a folder that grow load by load."""
+    return FlightLoads(spark, P.home(spark, "flight_loads", _inputs(folder, "flights")))
+
+
+def fold_flight_load(spark: SparkSession, folder: str, load_id: str, flights: DataFrame) -> bool:
+    """Fold a new load of flight records into the folder's flight evidence, which scoring then reads; false if it was before."""
+    return flight_loads(spark, folder).fold(load_id, flights)
+
+
+def weather_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """The weather profile of every station and month; none without observations."""
+    if P.exists(spark, T.table_path(folder, "weather_obs")):
+        return _layer(spark, folder, "weather", "weather_obs", lambda: weather_profile_table(spark, folder))
+    none = spark.createDataFrame([], ", ".join(f"{c} string" for c in T.WEATHER_COLUMNS))
+    return W.weather_profiles(W.clean_weather_observations(none))
+
+
 def evidence(spark: SparkSession, folder: str, layers: tuple[str, ...] = ("flights", "weather")) -> A.Evidence:
     """History evidence and the asked-for ``layers``; a layer whose source table is absent is empty."""
-    hist = history(spark, folder)
-    flights = weather = None
-    if "flights" in layers:
-        flights = (_layer(spark, folder, "flights", "flights", lambda: flight_evidence_table(spark, folder))
-                   if P.exists(spark, T.table_path(folder, "flights"))
-                   else spark.createDataFrame([], sinks.EVIDENCE_SCHEMA))
-    if "weather" in layers:
-        if P.exists(spark, T.table_path(folder, "weather_obs")):
-            weather = _layer(spark, folder, "weather", "weather_obs", lambda: weather_profile_table(spark, folder))
-        else:
-            none = spark.createDataFrame([], ", ".join(f"{c} string" for c in T.WEATHER_COLUMNS))
-            weather = W.weather_profiles(W.clean_weather_observations(none))
+    weather = "weather" in layers
     return A.Evidence(
-        history=hist, flights=flights, weather=weather, overrides=T.read_station_overrides(spark, folder) if weather else None,
-        profiles=_layer(spark, folder, "profiles", "delay_causes", lambda: H.history_profiles(hist)),
-        medians=_layer(spark, folder, "medians", "delay_causes", lambda: H.arrival_medians(hist)))
-
-
-def flight_evidence_table(spark: SparkSession, folder: str) -> DataFrame:
-    return FL.build_flight_evidence(T.read_flights(spark, folder))
+        history=history_evidence(spark, folder),
+        flights=flight_evidence(spark, folder) if "flights" in layers else None,
+        weather=weather_evidence(spark, folder) if weather else None,
+        overrides=T.read_station_overrides(spark, folder) if weather else None)
 
 
 def weather_profile_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,9 +124,9 @@ def weather_profile_table(spark: SparkSession, folder: str) -> DataFrame:
 # History -------------------------------------------------------------------
 
 def clean_delay_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean raw delay causes and publish history partitioned by year."""
-    return _publish_table(spark, folder, "history", history(spark, folder).select(*H.HISTORY_COLUMNS),
-                          "delay_causes", partition_by=["year"])
+    """Clean raw delay causes and publish history partitioned by year, for the other jobs to read."""
+    path = P.publish(spark, "history", _inputs(folder, "delay_causes"), lambda p: _write_history(spark, folder, p))
+    return _read_history(spark, path)
 
 
 def history_summary(spark, folder):
@@ -155,43 +185,44 @@ def validate_scenarios(spark, folder):
 
 
 def check_known_codes(spark, folder):
-    return Q.check_known_codes(accepted(spark, folder), history(spark, folder)).select(
+    return Q.check_known_codes(accepted(spark, folder), history_evidence(spark, folder)).select(
         "request_id", "carrier", "airport", "month", "carrier_known", "airport_known", "errors")
 
 
+def _scenarios(spark, folder):
+    """The requests' distinct scenarios with their history evidence."""
+    return C.with_history(Q.scenarios(T.read_requests(spark, folder)), history_evidence(spark, folder))
+
+
 def estimate_arrivals(spark, folder):
-    hist = history(spark, folder)
-    return C.estimate_arrivals(known(spark, folder, hist), H.arrival_medians(hist)).select(
-        "request_id", "arr_flights", "source_grain")
+    known = _scenarios(spark, folder).where(F.size(C.unknown_codes()) == 0)
+    found = C.estimate_arrivals(known).select("scenario", "arr_flights", "source_grain")
+    return Q.with_scenarios(accepted(spark, folder), found).select("request_id", "arr_flights", "source_grain")
 
 
-def _context(spark, folder):
-    hist = history(spark, folder)
-    profiles = H.history_profiles(hist)
-    return C.history_context(accepted(spark, folder), profiles), profiles, hist
+def _context(spark, folder, *columns):
+    """``columns`` of every accepted request's history context."""
+    found = C.grade_reliability(C.history_baselines(C.history_context(_scenarios(spark, folder))))
+    return Q.with_scenarios(accepted(spark, folder), found.select("scenario", *columns)).select("request_id", *columns)
 
 
 def history_context(spark, folder):
-    ctx, _, _ = _context(spark, folder)
-    return ctx.select("request_id", "context_grain", *C.CONTEXT_PAYLOAD)
+    return _context(spark, folder, "context_grain", *C.CONTEXT_PAYLOAD)
 
 
 def history_baselines(spark, folder):
-    ctx, profiles, _ = _context(spark, folder)
-    return C.history_baselines(ctx, profiles).select(
-        "request_id", "exact_records", "exact_delay_rate", "month_delay_rate",
-        "airport_delay_rate", "carrier_delay_rate", "rate_vs_month")
+    return _context(spark, folder, "exact_records", "exact_delay_rate", "month_delay_rate",
+                    "airport_delay_rate", "carrier_delay_rate", "rate_vs_month")
 
 
 def grade_reliability(spark, folder):
-    ctx, _, _ = _context(spark, folder)
-    return C.grade_reliability(ctx).select("request_id", "context_grain", "records", "arrivals",
-                                           "reliability")
+    return _context(spark, folder, "context_grain", "records", "arrivals", "reliability")
 
 
 def matched_records(spark, folder):
-    ctx, _, hist = _context(spark, folder)
-    return C.matched_records(ctx, hist, k=8)
+    newest = C.newest_records(history(spark, folder), k=8)
+    found = C.matched_records(Q.scenarios(T.read_requests(spark, folder)), newest).select("scenario", "records")
+    return Q.with_scenarios(accepted(spark, folder), found).select("request_id", F.inline("records"))
 
 
 # Flights -------------------------------------------------------------------
@@ -208,22 +239,23 @@ def flight_totals(spark, folder):
 
 def build_flight_evidence(spark, folder):
     """Build, publish (with source, year and row count) and read back flight evidence."""
-    path = P.publish(spark, "flight_evidence", _inputs(folder, "flights"), lambda p: sinks.publish_evidence(
-        flight_evidence_table(spark, folder), p, source="flights", reference_year=REFERENCE_YEAR))
-    table, _ = sinks.load_evidence(spark, path)
-    return table
+    path = P.publish(spark, "flight_evidence", _inputs(folder, "flights"), lambda p: _write_flight_evidence(spark, folder, p))
+    return sinks.load_evidence(spark, path)[0]
+
+
+def _flights(spark, folder, *columns):
+    """``columns`` made from the flight evidence of every accepted request."""
+    found = S.flight_context(Q.scenarios(T.read_requests(spark, folder)), flight_evidence(spark, folder))
+    return Q.with_scenarios(accepted(spark, folder), found.select("scenario", *columns)).drop(*T.REQUEST_COLUMNS[1:])
 
 
 def flight_context(spark, folder):
-    df = S.flight_context(accepted(spark, folder), flight_evidence_table(spark, folder))
-    return df.select("request_id", *S.flight_context_columns(F.col("flight")))
+    return _flights(spark, folder, *S.flight_context_columns(F.col("flight")))
 
 
 def flight_risk(spark, folder):
-    df = S.flight_context(accepted(spark, folder), flight_evidence_table(spark, folder))
     risk = S.flight_risk(F.col("flight"))
-    return df.select("request_id", risk["level"].alias("level"), risk["points"].alias("points"),
-                     risk["drivers"].alias("drivers"))
+    return _flights(spark, folder, *[risk[c].alias(c) for c in ("level", "points", "drivers")])
 
 
 def departure_features(spark, folder):
@@ -261,22 +293,20 @@ def resolve_stations(spark, folder):
     return W.resolve_stations(history(spark, folder), T.read_station_overrides(spark, folder))
 
 
-def _weather_context(spark, folder):
-    return W.weather_context(accepted(spark, folder), T.read_station_overrides(spark, folder),
-                             weather_profile_table(spark, folder))
+def _weather(spark, folder, *columns):
+    """``columns`` made from the weather profile of every accepted request."""
+    found = W.weather_context(Q.scenarios(T.read_requests(spark, folder)), T.read_station_overrides(spark, folder),
+                              weather_evidence(spark, folder)).withColumn("wx", W.weather_pressure(F.col("weather")))
+    return Q.with_scenarios(accepted(spark, folder), found.select("scenario", *columns)).drop(*T.REQUEST_COLUMNS[1:])
 
 
 def weather_context(spark, folder):
-    df = _weather_context(spark, folder)
-    return df.select("request_id", F.col("weather").isNotNull().alias("available"),
-                     *[F.col(f"weather.{c}").alias(c) for c in ("station", "reference_year",
-                                                                 *W.PROFILE_MEASURES)])
+    return _weather(spark, folder, F.col("weather").isNotNull().alias("available"),
+                    *[F.col(f"weather.{c}").alias(c) for c in ("station", "reference_year", *W.PROFILE_MEASURES)])
 
 
 def weather_pressure(spark, folder):
-    df = _weather_context(spark, folder).withColumn("wx", W.weather_pressure(F.col("weather")))
-    return df.select("request_id", "wx.pressure", "wx.level", "wx.score", "wx.quality",
-                     "wx.drivers")
+    return _weather(spark, folder, "wx.pressure", "wx.level", "wx.score", "wx.quality", "wx.drivers")
 
 
 def parse_metar_payloads(spark, folder):
@@ -288,30 +318,28 @@ def report_risk(spark, folder):
         "payload_id", "station", "available", "points", "level", "drivers")
 
 
-def latest_station_reports_batch(spark, folder):
-    return R.latest_reports(R.parse_reports(T.read_payloads(spark, folder)))
+def latest_reports(spark, folder):
+    """The newest report of every station, kept for the payloads it was read from."""
+    return _layer(spark, folder, "latest_reports", "metar_payloads",
+                  lambda: R.latest_reports(R.parse_reports(T.read_payloads(spark, folder))))
 
 
 def current_weather(spark, folder):
-    latest = latest_station_reports_batch(spark, folder)
-    return A.current_weather(accepted(spark, folder), T.read_station_overrides(spark, folder),
-                             latest).select("request_id", "station", "available",
-                                            "observation_time", "flight_category", "points",
-                                            "level")
+    found = A.current_weather(Q.scenarios(T.read_requests(spark, folder)), T.read_station_overrides(spark, folder),
+                              latest_reports(spark, folder)).select("scenario", "report.*")
+    return Q.with_scenarios(accepted(spark, folder), found).drop(*T.REQUEST_COLUMNS[1:])
 
 
 # Blend ---------------------------------------------------------------------
 
 def compare_to_baseline(spark, folder):
-    ev = evidence(spark, folder, layers=("flights",))
-    df = C.history_context(known(spark, folder, ev.history), ev.profiles)
-    df = C.history_baselines(df, ev.profiles)
-    df = S.flight_context(df, ev.flights)
+    found = A.known_scenarios(T.read_requests(spark, folder), evidence(spark, folder, layers=("flights",)))
+    found = C.history_baselines(C.history_context(found))
     cmp = S.compare_to_baseline(F.col("delay_rate"), F.col("month_delay_rate"),
                                 F.col("flight.delay_rate"), F.col("minutes_per_delay"))
-    return df.select("request_id", *[cmp[c].alias(c) for c in (
-        "context_gap_pp", "context_direction", "recent_gap_pp", "recent_direction",
-        "frequency_n", "impact")])
+    columns = ("context_gap_pp", "context_direction", "recent_gap_pp", "recent_direction", "frequency_n", "impact")
+    found = found.select("scenario", *[cmp[c].alias(c) for c in columns])
+    return Q.with_scenarios(accepted(spark, folder), found).select("request_id", *columns)
 
 
 def airport_month_scorecard(spark, folder):
@@ -412,28 +440,22 @@ def grouped_importances(spark, folder):
 
 
 def predict_delay(spark, folder):
-    model = fit_monthly_model(spark, folder)
-    hist = history(spark, folder)
-    inputs = C.estimate_arrivals(known(spark, folder, hist), H.arrival_medians(hist))
-    return M.predict_delay(model, inputs).select("request_id", "arr_flights", "prediction",
-                                                 "delay_probability", "raw_label")
+    known = A.known_scenarios(T.read_requests(spark, folder), evidence(spark, folder, layers=()))
+    found = M.predict_delay(fit_monthly_model(spark, folder), C.estimate_arrivals(known))
+    columns = ("arr_flights", "prediction", "delay_probability", "raw_label")
+    return Q.with_scenarios(accepted(spark, folder), found.select("scenario", *columns)).select("request_id", *columns)
 
 
 def analyze_scenarios(spark, folder):
     model = fit_monthly_model(spark, folder)
-    ev = evidence(spark, folder, layers=())
-    return A.analyze_scenarios(T.read_requests(spark, folder), ev, model)
+    return A.analyze_scenarios(T.read_requests(spark, folder), evidence(spark, folder, layers=()), model)
 
 
 def assess_risk(spark, folder):
     """The flagship: every accepted, known request assessed with all layers."""
     model = fit_monthly_model(spark, folder)
-    ev = evidence(spark, folder)
-    assessed = A.assess_risk(T.read_requests(spark, folder), ev, model)
-    now = current_weather(spark, folder).select(
-        F.col("request_id").alias("_request"), F.struct("station", "available", "observation_time", "level").alias("current_weather"))
-    assessed = assessed.withColumn("contributions", S.contributions(F.col("layers")))
-    return assessed.join(now, F.col("request_id") == F.col("_request"), "left").select(
+    assessed = A.assess_risk(T.read_requests(spark, folder), evidence(spark, folder), model, latest_reports(spark, folder))
+    return assessed.select(
         "request_id", "carrier", "airport", "month", "arr_flights",
         "prediction", "delay_probability", "context_grain", "reliability",
         F.col("flight.group_type").alias("flight_group"),
@@ -441,15 +463,16 @@ def assess_risk(spark, folder):
         F.col("blend.final_score").alias("final_score"),
         F.col("blend.final_label").alias("final_label"),
         F.col("blend.layers").alias("layers"),
-        "contributions",
+        S.contributions(F.col("layers")).alias("contributions"),
         S.flight_risk(F.col("flight"))["drivers"].alias("flight_drivers"),
-        F.col("wx.drivers").alias("weather_drivers"), "current_weather")
+        F.col("wx.drivers").alias("weather_drivers"),
+        F.col("current_weather").dropFields("flight_category", "points").alias("current_weather"))
 
 
 # Prediction log and dashboard ------------------------------------------------
 
 def log_assessments(spark, folder, log_path):
-    """Assess every accepted, known request and append the results to the log at ``log_path``."""
+    """Assess every accepted, known request and append those to the log at ``log_path`` that it does not have."""
     assessed = A.assess_risk(T.read_requests(spark, folder), evidence(spark, folder), fit_monthly_model(spark, folder))
     sinks.append_predictions(A.to_log_rows(assessed), log_path)
 

@@ -65,8 +65,8 @@ def work_root(spark: SparkSession) -> str:
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_tarmac_checkpoints"
-        spark.sparkContext.setCheckpointDir(root)
+        spark.sparkContext.setCheckpointDir(warehouse.rstrip("/") + "/_tarmac_checkpoints")
+        root = spark.sparkContext.getCheckpointDir()  # a folder of this session's own in there
     return root.rstrip("/")
 
 

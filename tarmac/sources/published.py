@@ -13,6 +13,7 @@ import time
 import uuid
 from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from tarmac.session import work_root
@@ -28,6 +29,27 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder; none if it does not exist."""
+    fs, hpath = _files(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def move_new(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename a folder to a name that must be free; false if another run has taken it."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    (_, old), (_, new) = _files(spark, source), _files(spark, target)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(old.toUri(), conf)
+    options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    try:
+        context.rename(old, new, options)
+    except Py4JJavaError as error:
+        if exists(spark, target):
+            return False
+        raise error
+    return True
+
+
 def signature(spark: SparkSession, inputs: list[str], params: str = "") -> str:
     """Changes with any file below the inputs: its name, length or modification time."""
     seen = []
@@ -40,25 +62,24 @@ def signature(spark: SparkSession, inputs: list[str], params: str = "") -> str:
     return hashlib.sha256("\n".join([params, *sorted(seen)]).encode()).hexdigest()[:20]
 
 
-def _root(spark: SparkSession, name: str, inputs: list[str]) -> str:
-    home = hashlib.sha256("\n".join(inputs).encode()).hexdigest()[:20]
-    return f"{work_root(spark)}/tarmac/published/{name}/{home}"
+def home(spark: SparkSession, name: str, inputs: list[str]) -> str:
+    """The folder that holds all versions of ``name`` for these inputs."""
+    key = hashlib.sha256("\n".join(inputs).encode()).hexdigest()[:20]
+    return f"{work_root(spark)}/tarmac/published/{name}/{key}"
 
 
 def newest(spark: SparkSession, name: str, inputs: list[str], params: str = "") -> str | None:
     """Path of the newest version, or null if there is none or its input has changed since."""
-    fs, root = _files(spark, _root(spark, name, inputs))
-    if not fs.exists(root):
-        return None
-    versions = sorted(s.getPath().getName() for s in fs.listStatus(root) if s.getPath().getName().startswith("v"))
+    root = home(spark, name, inputs)
+    versions = sorted(n for n in names(spark, root) if n.startswith("v"))
     if not versions or not versions[-1].endswith(signature(spark, inputs, params)):
         return None
-    return f"{root.toString()}/{versions[-1]}"
+    return f"{root}/{versions[-1]}"
 
 
 def publish(spark: SparkSession, name: str, inputs: list[str], write: Callable[[str], None], params: str = "") -> str:
     """Let ``write`` fill a new version, make it the newest, and return its path."""
-    root, version = _root(spark, name, inputs), f"{time.time_ns():020d}-{signature(spark, inputs, params)}"
+    root, version = home(spark, name, inputs), f"{time.time_ns():020d}-{signature(spark, inputs, params)}"
     aside = f"{root}/writing-{uuid.uuid4().hex}"
     write(aside)
     fs, source = _files(spark, aside)

@@ -65,6 +65,14 @@ def load_evidence(spark: SparkSession, path: str) -> tuple[DataFrame, bool]:
 
 
 def append_predictions(rows: DataFrame, path: str) -> None:
-    """Append assessed rows to the prediction log under its declared schema."""
+    """Append the assessed rows that the prediction log does not have yet, under its declared schema.
+
+    An assessment is known by its ``id`` alone, so a run that is repeated, or was
+    cut off while its files were put in place, adds each one once. Earlier files are
+    not rewritten; of them, only the ids are read.
+    """
     fields = [field.split(" ") for field in LOG_SCHEMA.split(", ")]
-    rows.select(*(F.col(name).cast(kind).alias(name) for name, kind in fields)).write.mode("append").parquet(path)
+    new = rows.select(*(F.col(name).cast(kind).alias(name) for name, kind in fields))
+    if _exists(rows.sparkSession, path):
+        new = new.join(rows.sparkSession.read.schema(LOG_SCHEMA).parquet(path).select("id"), "id", "left_anti")
+    new.write.mode("append").parquet(path)

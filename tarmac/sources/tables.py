@@ -38,6 +38,20 @@ REQUEST_COLUMNS = ("request_id", "received_at", "session_id", "carrier", "airpor
 LOG_COLUMNS = ("id", "carrier", "airport", "month", "arr_flights", "prediction",
                "prediction_label", "delay_probability", "final_risk_score", "created_at")
 
+# Types of the raw tables that arrive as CSV.
+RAW_SCHEMAS = {
+    "delay_causes": "year int, month int, carrier string, carrier_name string, airport string, airport_name string, "
+                    + ", ".join(f"{c} double" for c in DELAY_MEASURES),
+    "flights": "year int, month int, day_of_month int, day_of_week int, fl_date date, op_unique_carrier string, "
+               "op_carrier_fl_num int, tail_num string, origin string, origin_city_name string, dest string, "
+               "dest_city_name string, crs_dep_time int, dep_time int, dep_delay double, taxi_out double, wheels_off int, "
+               "wheels_on int, taxi_in double, crs_arr_time int, arr_time int, arr_delay double, cancelled int, "
+               "cancellation_code string, diverted int, crs_elapsed_time double, actual_elapsed_time double, "
+               "air_time double, distance double, carrier_delay double, weather_delay double, nas_delay double, "
+               "security_delay double, late_aircraft_delay double",
+    "weather_obs": ", ".join(f"{c} string" for c in WEATHER_COLUMNS),
+}
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"

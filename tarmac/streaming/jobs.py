@@ -5,6 +5,11 @@ state in the checkpoint folder, and publishes a table; stopping and
 restarting from the same checkpoint continues without loss or double
 counting. ``trigger`` defaults to processing everything available and
 stopping, which is also how a scheduled run catches up.
+
+Copies of a row are told by their key, which stays in the state store from its first
+row on. There is no time limit on this: a copy may arrive months later. The store keeps
+keys on the executors' disks and writes only each batch's changes to the checkpoint, so
+a batch costs the same however many rows came before it.
 """
 
 from __future__ import annotations
@@ -16,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tarmac.operators import flights as FL
 from tarmac.operators import reports as R
 from tarmac.plans import assessment as A
-from tarmac.streaming.sinks import append_once, overwrite_snapshot
+from tarmac.streaming.sinks import overwrite_snapshot, write_batch
 
 
 def file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -27,12 +32,30 @@ def file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: i
     return reader.parquet(f"{path.rstrip('/')}*")  # the plain path of a single file is refused
 
 
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
 def _start(df: DataFrame, checkpoint: str, handler, mode: str, name: str,
            trigger: dict | None) -> StreamingQuery:
+    """Start a query; it keeps the settings that hold at this moment."""
+    conf = df.sparkSession.conf
+    before = {key: conf.get(key, None) for key in STATE_SETTINGS}
     writer = (df.writeStream.queryName(name).outputMode(mode)
               .option("checkpointLocation", checkpoint).foreachBatch(handler))
     writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    try:
+        for key, value in STATE_SETTINGS.items():
+            conf.set(key, value)
+        return writer.start()
+    finally:
+        for key, value in before.items():
+            if value is None:
+                conf.unset(key)
+            else:
+                conf.set(key, value)
 
 
 def latest_reports_stream(payloads: DataFrame, out_path: str, checkpoint: str,
@@ -55,8 +78,8 @@ def report_risk_stream(payloads: DataFrame, out_path: str, checkpoint: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         scored = R.report_risk(R.parse_metar_payloads(batch)).select(
             "payload_id", "station", "available", "points", "level", "drivers")
-        append_once(scored, batch_id, out_path, "payload_id")
-    return _start(payloads, checkpoint, handle, "append", "report_risk_stream", trigger)
+        write_batch(scored, batch_id, out_path)
+    return _start(payloads.dropDuplicates(["payload_id"]), checkpoint, handle, "append", "report_risk_stream", trigger)
 
 
 def flight_evidence_stream(flights: DataFrame, out_path: str, checkpoint: str,
@@ -81,14 +104,16 @@ def assess_stream(requests: DataFrame, evidence: A.Evidence, model, log_path: st
                   checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Assess arriving requests and log each accepted request exactly once.
 
-    Within a batch the earliest copy of a request id stands for it; ids
-    logged by an earlier batch are skipped; the batch's own partition is
-    overwritten on replay. Rejected requests are not logged.
+    The first copy of a request id stands for it; retries, late copies and files
+    delivered again find its id in the state. Rejected requests are not logged.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        assessed = A.assess_risk(batch, evidence, model)
-        append_once(A.to_log_rows(assessed), batch_id, log_path, "id")
-    return _start(requests, checkpoint, handle, "append", "assess_request_stream", trigger)
+        batch.persist()  # the plan reads it twice, but its state may be advanced only once
+        try:
+            write_batch(A.to_log_rows(A.assess_risk(batch, evidence, model)), batch_id, log_path)
+        finally:
+            batch.unpersist()
+    return _start(requests.dropDuplicates(["request_id"]), checkpoint, handle, "append", "assess_request_stream", trigger)
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -1,40 +1,17 @@
-"""Idempotent per-batch writes for ``foreachBatch`` sinks.
-
-A micro-batch may be replayed after a failure. Each batch writes only its
-own ``batch_id`` partition with dynamic partition overwrite, so a replay
-replaces its earlier attempt instead of adding to it, and rows whose key an
-earlier batch already wrote are left out with an anti-join.
-"""
+"""Idempotent per-batch writes for ``foreachBatch`` sinks."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-
-def _existing(spark, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
 
 
-def append_once(batch: DataFrame, batch_id: int, path: str, key: str) -> None:
-    """Append ``batch`` rows whose ``key`` no earlier batch wrote, replay-safe.
+def write_batch(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Write a micro-batch as its own partition ``batch_id`` of the table at ``path``.
 
-    Only the key column of earlier batches is read (column pruning), and
-    partitions of this and later batch ids are ignored, so a replayed batch
-    sees exactly what its first attempt saw.
+    A batch replayed after a failure replaces its earlier attempt instead of
+    adding to it. Nothing that earlier batches wrote is read.
     """
-    spark = batch.sparkSession
-    rows = batch
-    if _existing(spark, path):
-        seen = (spark.read.parquet(path).where(F.col("batch_id") < batch_id)
-                .select(F.col(key).alias("_seen")))
-        rows = rows.join(seen, F.col(key) == F.col("_seen"), "left_anti")
-    (rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(path))
+    overwrite_snapshot(batch, f"{path.rstrip('/')}/batch_id={batch_id}")
 
 
 def overwrite_snapshot(batch: DataFrame, path: str) -> None:

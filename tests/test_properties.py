@@ -46,8 +46,8 @@ def test_split_is_order_independent_and_keeps_shares(spark, sf01):
 
 def test_blend_within_layer_scores_and_weights_sum_to_one(spark, sf01):
     ev = jobs.evidence(spark, sf01)
-    req = jobs.known(spark, sf01, ev.history).withColumn("p", F.lit(0.37))
-    scored = A.score_requests(req, ev, "p")
+    req = A.known_scenarios(T.read_requests(spark, sf01), ev).withColumn("p", F.lit(0.37))
+    scored = A.score_scenarios(req, ev, "p")
     bad = scored.where(
         (F.col("blend.final") < F.array_min(F.transform("layers", lambda l: l["score"])) - 1e-12)
         | (F.col("blend.final") > F.array_max(F.transform("layers", lambda l: l["score"])) + 1e-12))

@@ -2,10 +2,10 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from tarmac.operators import flights as FL
-from tarmac.operators import reports as R
+from tarmac.operators import models as M
+from tarmac.plans import jobs
 from tarmac.sources import tables as T
 from tarmac.streaming import jobs as S
 from tests.oracle import _key, _norm
@@ -74,16 +74,44 @@ def test_latest_report_and_scored_payloads_survive_restart(spark, tmp_path):
     assert scored.where("payload_id = 4").first().level == "Unknown"
 
 
-def test_append_once_replay_adds_nothing(spark, tmp_path):
-    from tarmac.streaming.sinks import append_once
-    path = str(tmp_path / "log")
-    a = spark.createDataFrame([(1, "x"), (2, "y")], "id bigint, v string")
-    b = spark.createDataFrame([(2, "y"), (3, "z")], "id bigint, v string")
-    append_once(a, 0, path, "id")
-    append_once(b, 1, path, "id")
-    append_once(b, 1, path, "id")  # replay of batch 1
-    got = sorted((r.id, r.v) for r in spark.read.parquet(path).collect())
-    assert got == [(1, "x"), (2, "y"), (3, "z")]
+REQUEST_SCHEMA = ("request_id bigint, received_at timestamp, session_id bigint, carrier string, "
+                  "airport string, month string, arr_flights bigint")
+
+
+def test_each_request_is_logged_once_across_retries_late_rows_replays_and_restarts(spark, odd, tmp_path):
+    history = jobs.history(spark, odd)
+    model = M.train_monthly_model(M.split_by_time(history).where("split = 'train'"), num_trees=2, max_depth=3)
+    evidence = jobs.evidence(spark, odd)
+    carrier, airport = history.select("carrier", "airport").first()
+    day = dt.datetime(2025, 2, 1)
+
+    def request(key, hours, month="3", code=carrier):  # made up for this test
+        return key, day + dt.timedelta(hours=hours), 1, code, airport, month, None
+
+    batches = [
+        [request(1, 0), request(1, 0), request(2, 0, month="x")],                # an exact repeat, a rejected one
+        [request(1, 1), request(3, 1), request(4, 1, code="??")],                # a retry in a later batch, an unknown carrier
+        [request(5, -90 * 24), request(3, 2), request(6, 2)],                    # a row months late
+        [request(1, 0), request(3, 1), request(5, -90 * 24), request(7, 3)],     # earlier rows delivered again
+    ]
+    source, log, checkpoint = (str(tmp_path / n) for n in ("requests", "log", "checkpoint"))
+    schema = spark.createDataFrame([], REQUEST_SCHEMA).schema
+
+    def run():
+        S.run_to_end(S.assess_stream(S.file_stream(spark, source, schema, max_files_per_trigger=1), evidence, model, log, checkpoint))
+        return sorted(r.id for r in spark.read.parquet(log).collect())
+
+    want = [[1], [1, 3], [1, 3, 5, 6], [1, 3, 5, 6, 7]]
+    for rows, ids in zip(batches, want):  # every run is a restart from the checkpoint
+        spark.createDataFrame(rows, REQUEST_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        assert run() == ids
+    # A crash between writing the last batch and committing it: the batch runs again.
+    last = max((tmp_path / "checkpoint" / "commits").glob("[0-9]*"), key=lambda p: int(p.name))
+    for file in (last, last.with_name(f".{last.name}.crc")):
+        file.unlink(missing_ok=True)
+    assert run() == want[-1]
+    logged = spark.read.parquet(log).where("id = 5").first()
+    assert logged.created_at == day - dt.timedelta(days=90) and 0 <= logged.final_risk_score <= 1
 
 
 def test_streams_read_single_files_and_folders_of_parts(spark, odd, tmp_path):
