@@ -455,7 +455,7 @@ def assess_risk(spark, folder):
     """The flagship: every accepted, known request assessed with all layers."""
     model = fit_monthly_model(spark, folder)
     assessed = A.assess_risk(T.read_requests(spark, folder), evidence(spark, folder), model, latest_reports(spark, folder))
-    return assessed.select(
+    return assessed.withColumn("contributions", S.contributions(F.col("layers"))).select(
         "request_id", "carrier", "airport", "month", "arr_flights",
         "prediction", "delay_probability", "context_grain", "reliability",
         F.col("flight.group_type").alias("flight_group"),
@@ -463,7 +463,7 @@ def assess_risk(spark, folder):
         F.col("blend.final_score").alias("final_score"),
         F.col("blend.final_label").alias("final_label"),
         F.col("blend.layers").alias("layers"),
-        S.contributions(F.col("layers")).alias("contributions"),
+        "contributions",
         S.flight_risk(F.col("flight"))["drivers"].alias("flight_drivers"),
         F.col("wx.drivers").alias("weather_drivers"),
         F.col("current_weather").dropFields("flight_category", "points").alias("current_weather"))
