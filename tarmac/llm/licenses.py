@@ -37,7 +37,8 @@ _COPYRIGHT_LINES = (
     r"(?m)^[^\p{L}\p{N}\n(©]*(?:(?:portions|parts|modifications)[ \t]+)?"
     r"(?:copyright(?=[^\n]*[\p{L}\p{N}])(?:(?=[^\n]*\b(?:19|20)[0-9]{2}\b)|(?![^\p{L}\p{N}(©\[<\n]*" + _PROSE + r"))"
     r"|©|\(c\)[ \t]*(?:copyright|[0-9]{4})|all rights reserved)"
-    r"(?:[^\n]*,[ \t\r]*\n)*[^\n]*$")  # a list of holders goes on after a comma
+    # A list of holders goes on after a comma. Lines once taken are not tried again, so long lists need no stack.
+    r"(?:[^\n]*,[ \t\r]*\n)*+[^\n]*$")
 
 # Names and addresses that differ between copies, in text without punctuation.
 NAMES = {

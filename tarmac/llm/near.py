@@ -12,8 +12,9 @@ nodes in different components can still add anything. Long lists are then cut
 into blocks and compared a pair of blocks at a time.
 
 A text with fewer words than ``size`` has its whole word sequence as its only
-run. Texts without words, and nulls, are linked with nothing. Rows with a null
-id take part like others. Repeated rows share a component.
+run. Texts without words, and nulls, are linked with nothing. Rows are told by
+their id and text together, so rows with a null id and rows that share an id take
+part like others. Repeated rows share a component.
 """
 
 from __future__ import annotations
@@ -69,10 +70,10 @@ def _sketch(size: int):
         for part in W.slices(batches):
             sets = shingle_sets(part.column("text"), size)
             yield pa.RecordBatch.from_arrays([
-                part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
+                part.column("doc_id"), part.column("text_id"), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([_node(s) for s in sets], pa.int64()),
                 pa.array([_signature(s) if len(s) else None for s in sets], pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "node", "signature"])
+                ["doc_id", "text_id", "n_shingles", "node", "signature"])
     return run
 
 
@@ -178,26 +179,32 @@ def _links_across(postings: DataFrame, nodes: DataFrame, labels: DataFrame, text
             .mapInArrow(_linked(size, percent), "a long, b long").distinct())
 
 
-def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
-                    key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` for every row.
+def _by_row(key: str, text: str) -> list[F.Column]:
+    """The columns that tell rows apart: the id, and a hash of the text."""
+    return [F.col(key).cast("long").alias("doc_id"), F.xxhash64(F.col(text).cast("string")).alias("text_id")]
 
-    ``component_id`` is the smallest id that can be reached over links of at
-    least ``percent`` similarity (in hundredths), the row's own included.
-    """
-    docs = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
-    rows = stored(docs.mapInArrow(_sketch(size), "doc_id long, n_shingles long, node long, signature array<long>"),
+
+def _same_row(one: DataFrame, two: DataFrame) -> F.Column:
+    return one["doc_id"].eqNullSafe(two["doc_id"]) & (one["text_id"] == two["text_id"])
+
+
+def _grouped(docs: DataFrame, size: int, percent: int, key: str, text: str) -> DataFrame:
+    """``doc_id``, ``text_id``, ``n_shingles``, ``component`` and its smallest id, ``component_id``, for every row."""
+    docs = docs.select(*_by_row(key, text), F.col(text).cast("string").alias("text"))
+    rows = stored(docs.mapInArrow(_sketch(size), "doc_id long, text_id long, n_shingles long, node long, signature array<long>"),
                   "signatures")
     nodes = rows.where("node IS NOT NULL").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
-    nodes = stored(nodes, "signature_nodes")
+        F.min("doc_id").alias("doc_id"), F.min(F.struct(F.isnull("doc_id"), "doc_id", "text_id")).alias("holder"),
+        F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
+    nodes = stored(nodes.withColumn("holder", F.struct("holder.doc_id", "holder.text_id")), "signature_nodes")
     posted = nodes.select("node", F.explode(F.slice("signature", 1, PREFIX)).alias("key"))
     hubs = posted.groupBy("key").agg(F.count("*").alias("rows"), F.min(F.struct(
         F.xxhash64("key", "node").alias("order"), F.col("node").alias("hub"))).alias("first")).where("rows > 1")
     postings = stored(posted.join(hubs.select("key", "first.hub"), "key"), "postings")
 
-    met = postings.select("node").distinct().join(nodes.select("node", "doc_id"), "node")
-    texts = docs.join(met.select("doc_id").distinct(), "doc_id", "left_semi")
+    # One row per node brings its text, whatever other rows have the same id or text.
+    met = postings.select("node").distinct().join(nodes.select("node", "holder"), "node").select("holder.*")
+    texts = docs.join(met, _same_row(docs, met), "left_semi").select("text")
     texts = stored(texts.mapInArrow(_node_texts(size), "node long, text string").where("node IS NOT NULL")
                    .dropDuplicates(["node"]), "candidate_texts")
 
@@ -211,8 +218,18 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
     named = nodes.select("node", "doc_id").join(labels, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     least = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    found = named.join(least, "component").select("node", "component_id")
-    return rows.select("doc_id", "n_shingles", "node").join(found, "node", "left").select(
+    found = named.join(least, "component").select("node", "component", "component_id")
+    return rows.select("doc_id", "text_id", "n_shingles", "node").join(found, "node", "left").drop("node")
+
+
+def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
+                    key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` for every row.
+
+    ``component_id`` is the smallest id that can be reached over links of at
+    least ``percent`` similarity (in hundredths), the row's own included.
+    """
+    return _grouped(docs, size, percent, key, text).select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
@@ -220,13 +237,16 @@ def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
                          key: str = "doc_id", text: str = "text") -> DataFrame:
     """One document of each group of near duplicates, with the input's columns.
 
-    The row with the smallest id stays; of rows that share it, any one.
-    Documents without words and rows without an id all stay.
+    The row with the smallest id stays, one without an id only where no other has
+    one; of different texts under that id, one stays, and of repeated rows, one.
+    Documents without words all stay.
     """
-    found = near_duplicates(docs, size, percent, key, text)
-    dropped = found.where("doc_id <> component_id").select(F.col("doc_id").alias("_gone")).distinct()
-    packed = docs.select(F.struct("*").alias("row"), F.col(key).cast("long").alias("_key"), F.col(text).alias("_text"))
-    left = packed.join(dropped, F.col("_key") == F.col("_gone"), "left_anti")
-    once = F.when(F.col("_key").isNull() | ~F.coalesce(F.col("_text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]"),
-                  F.monotonically_increasing_id()).otherwise(F.lit(-1))
-    return left.withColumn("_once", once).dropDuplicates(["_key", "_once"]).select("row.*")
+    rows = stored(_grouped(docs, size, percent, key, text).where("component IS NOT NULL").select("doc_id", "text_id", "component"),
+                  "grouped_rows")
+    order = F.struct(F.isnull("doc_id"), "doc_id", "text_id")
+    kept = rows.groupBy("component").agg(F.min(order).alias("first"))
+    gone = rows.join(kept, "component").where(order != F.col("first")).select("doc_id", "text_id").distinct()
+    packed = docs.select(F.struct("*").alias("row"), *_by_row(key, text), F.col(text).cast("string").alias("_text"))
+    left = packed.join(gone, _same_row(packed, gone), "left_anti")
+    once = F.when(F.coalesce(F.col("_text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]"), F.lit(-1)).otherwise(F.monotonically_increasing_id())
+    return left.withColumn("_once", once).dropDuplicates(["doc_id", "text_id", "_once"]).select("row.*")

@@ -89,6 +89,19 @@ def test_one_document_of_each_group_stays_with_its_columns(docs):
     assert 2 not in ids and 3 not in ids and ids.count(1) == 1 and ids.count(5) == 1 and {6, 7, 8} <= set(ids)
 
 
+def test_rows_that_share_or_lack_an_id_are_judged_by_their_text(spark):
+    """Made-up rows: an unrelated text under the id of a copy, and a chain whose middle has no id."""
+    schema, one, two = "doc_id long, text string", text(30, 200), text(31, 200)
+    kept = near.drop_near_duplicates(spark.createDataFrame([(1, one), (5, one), (5, two), (7, two), (7, two), (None, one)], schema))
+    assert sorted(map(tuple, kept.collect())) == [(1, one), (5, two)]
+    words = np.random.default_rng(32).choice(WORDS, 460)
+    chain = [(i, " ".join(words[at : at + 400])) for i, at in ((1, 0), (None, 30), (3, 60))]
+    found = near.near_duplicates(spark.createDataFrame(chain, schema))
+    assert {(r.doc_id, r.component_id) for r in found.collect()} == {(1, 1), (None, 1), (3, 1)}
+    apart = near.near_duplicates(spark.createDataFrame([chain[0], chain[2]], schema))
+    assert {r.component_id for r in apart.collect()} == {1, 3}
+
+
 def test_large_groups_link_through_any_member(spark):
     """A made-up chain: each text shares most runs with the next, the ends share little."""
     words = np.random.default_rng(9).choice(WORDS, 2000)
@@ -158,6 +171,14 @@ def test_licenses_match_whatever_the_layout(spark):
     assert {r["row"]["id"]: r["license"] for r in found.collect()} == {1: "MIT", 2: "MIT", 3: None, 4: None, 5: None, 6: "MIT-notice"}
 
 
+def test_very_long_texts_and_lists_of_holders_are_digested(spark):
+    """A made-up list of 100,000 copyright holders, one a line, and a long line without an end."""
+    holders = "Copyright 2020 Someone,\n" + "Another Invented,\n" * 100_000 + "The Last Invented\n\n" + licenses.KNOWN["MIT"]
+    rows = [(1, holders), (2, "Copyright 2020 " + "a, " * 1_000_000), (3, "word, \n" * 300_000)]
+    found = {r["row"]["id"]: r for r in licenses.match_licenses(spark.createDataFrame(rows, "id int, text string")).collect()}
+    assert found[1]["license"] == "MIT" and found[2]["digest"] is None and found[3]["license"] is None
+
+
 def test_whole_licenses_match_with_any_title_and_holder(spark):
     """Made-up holders on top of real licence texts."""
     texts = dict(zip(*licenses.known_texts().select(["license", "text"]).to_pydict().values()))
