@@ -18,7 +18,9 @@ from __future__ import annotations
 
 import re
 import zlib
-from itertools import chain
+from array import array
+from collections import Counter
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -48,42 +50,45 @@ class WordTokenizer:
     and byte letters as its own normaliser gives; any other word is encoded whole.
     """
 
-    CACHE = 400_000
+    CACHE = 600_000
     _LETTERS = "a-zA-ZÀ-ÖØ-öø-ÿ"
+    _MARKS = r"!-&(-/:;=-@\[-^`{-~"     # ASCII punctuation that starts neither a contraction nor a special token
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.simple = re.compile(f"([{self._LETTERS}]+)([^\\w\\s]*)").fullmatch
+        self.simple = re.compile(f"([{self._LETTERS}]+)([{self._MARKS}]*)").fullmatch
         letters = [c for c in map(chr, range(256)) if re.match(f"[{self._LETTERS}]", c) and c == c.lower()]
         marks = [chr(c) for c in range(33, 127) if not chr(c).isalnum() and chr(c) != "_"]
         self.bytes = {ord(c): self.tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters + marks}
-        self.cache: dict[str, list[int]] = {}
+        self.cache: dict[str, bytes] = {}
         self.kind = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+        self.code = "H" if self.kind is np.uint16 else "I"
 
-    def _part(self, text: str) -> list[int]:
+    def _part(self, text: str) -> bytes:
         found = self.cache.get(text)
         if found is None:
-            found = [t.id for t in self.tokenizer.model.tokenize(text.translate(self.bytes))]
+            found = array(self.code, [t.id for t in self.tokenizer.model.tokenize(text.translate(self.bytes))]).tobytes()
             if len(self.cache) >= self.CACHE:
                 self.cache.clear()
             self.cache[text] = found
         return found
 
-    def _word(self, word: str) -> list[int]:
+    def _word(self, word: str) -> bytes:
         match = self.simple(word)
-        if match and (not match[2] or match[2].isascii() and "'" not in match[2] and "<" not in match[2]):
+        if match:
             ids = self._part(match[1].lower())
             return ids + self._part(match[2]) if match[2] else ids
-        return self.tokenizer.encode(word, add_special_tokens=False).ids
+        return array(self.code, self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text."""
         codes, vocabulary, starts = W.split(texts)
-        ids = [self._word(w) for w in vocabulary.to_pylist()]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter(chain.from_iterable(ids), np.int32, sizes.sum())
+        known = self.cache.get  # a part that stands alone is a word
+        ids = [known(w) or self._word(w) for w in vocabulary.to_pylist()]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // np.dtype(self.kind).itemsize
+        flat = np.frombuffer(b"".join(ids), self.kind)
         begins = np.cumsum(sizes) - sizes
         taken = sizes[codes]
         ends = np.concatenate([[0], np.cumsum(taken)])
@@ -91,6 +96,12 @@ class WordTokenizer:
         return [every[ends[a] : ends[b]] for a, b in zip(starts[:-1], starts[1:])]
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of a file, with the words it has met, for all tasks of a worker process."""
+    return WordTokenizer(path)
+
+
 def _rarity(held: np.ndarray, docs: int) -> np.ndarray:
     """Weight of tokens that ``held`` of all documents have."""
     return np.log1p((docs - held + 0.5) / (held + 0.5))
@@ -249,6 +260,13 @@ class _Tree:
         return self.first[~at] + random.integers(0, self.parts[~at])
 
 
+def _settled(ids: list[np.ndarray], rows: pa.Array) -> list[int]:
+    """An order of documents that follows their content alone; rows are compared only where ids are equal."""
+    sums = [zlib.crc32(x) for x in ids]
+    copies = Counter(sums)
+    return sorted(range(len(ids)), key=lambda i: (sums[i], repr(rows[i].as_py()) if copies[sums[i]] > 1 else ""))
+
+
 def _ids(batch: pa.RecordBatch, kind: type) -> list[np.ndarray]:
     return [np.frombuffer(x, kind) for x in batch.column("ids").to_pylist()]
 
@@ -299,7 +317,7 @@ def pack(docs: DataFrame, tokenizer: str, length: int = LENGTH, text: str = "tex
     kind, vocabulary = own.kind, max(own.tokenizer.get_vocab_size(), END + 1)
 
     def tokens(batches):
-        encode = WordTokenizer(tokenizer)
+        encode = word_tokenizer(tokenizer)
         for part in W.slices(batches):
             ids = [np.append(x, END).astype(kind).tobytes() for x in encode(part.column("text"))]
             yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(ids, pa.binary())], ["row", "ids"])
@@ -329,6 +347,9 @@ def pack(docs: DataFrame, tokenizer: str, length: int = LENGTH, text: str = "tex
         if not ids:
             return
         kept = pa.concat_arrays(held)
+        # Rows come in any order. A task that is repeated after a lost executor must cut the same pieces.
+        order = _settled(ids, kept)
+        ids, kept = [ids[i] for i in order], kept.take(pa.array(order))
         pieces = np.array(list(_pack_shard(ids, length, rarity)), dtype=np.int64)
         first = TaskContext.get().partitionId() << 32
         for at in range(0, len(pieces), 10_000):

@@ -157,3 +157,14 @@ def test_rare_layouts_of_large_hosts_have_a_template(spark):
     found = pages.extract_text(spark.createDataFrame(rows, "page_id int, url string, html string"))
     texts = {r["row"]["page_id"]: r["text"] for r in found.collect()}
     assert (texts[7], texts[202]) == ("Story 7", "Report 2 in full")
+
+
+def test_shards_are_packed_alike_in_any_order():
+    """Made-up documents, some with equal ids but different rows."""
+    random = np.random.default_rng(3)
+    ids = [random.integers(0, 9, n).astype(np.uint16) for n in (5, 9, 4)] * 3
+    rows = pa.array([{"doc_id": i} for i in range(9)])
+    want = [rows[i].as_py() for i in packing._settled(ids, rows)]
+    shuffled = random.permutation(9)
+    moved = rows.take(pa.array(shuffled))
+    assert [moved[i].as_py() for i in packing._settled([ids[i] for i in shuffled], moved)] == want
