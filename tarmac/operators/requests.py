@@ -92,12 +92,6 @@ def check_known_codes(requests: DataFrame, history: DataFrame) -> DataFrame:
             .drop("_known_carrier", "_known_airport"))
 
 
-def known_requests(requests: DataFrame, history: DataFrame) -> DataFrame:
-    """Requests whose carrier and airport both occur in history."""
-    return (check_known_codes(requests, history).where(F.size("errors") == 0)
-            .drop("carrier_known", "airport_known", "errors"))
-
-
 def _scenario(supplied: str) -> Column:
     """A request's scenario as one key, a supplied volume of 0 being none."""
     return F.struct("carrier", "airport", "month", F.coalesce(supplied, F.lit(0)).alias("supplied"))

@@ -15,8 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.operators import context as C
-from tarmac.operators import flights as FL
-from tarmac.operators import history as H
 from tarmac.operators import models as M
 from tarmac.operators import reports as R
 from tarmac.operators import requests as Q
@@ -101,10 +99,6 @@ def assess_risk(raw: DataFrame, evidence: Evidence, model: PipelineModel, latest
     return Q.with_scenarios(Q.accepted_requests(raw), scored)
 
 
-LOG_COLUMNS = ("id", "carrier", "airport", "month", "arr_flights", "prediction", "prediction_label",
-               "delay_probability", "final_risk_score", "created_at")
-
-
 def to_log_rows(assessed: DataFrame) -> DataFrame:
     """Project assessed requests onto the prediction log's columns."""
     return assessed.select(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators.flights import EVIDENCE_COLUMNS
+from tarmac.sources.published import exists
 from tarmac.sources.tables import LOG_SCHEMA
 
 EVIDENCE_SCHEMA = ("grain string, carrier string, airport string, month int, flights bigint, "
@@ -31,13 +32,6 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=Non
     writer.option("partitionOverwriteMode", "static").save(path)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def publish_evidence(evidence: DataFrame, path: str, source: str, reference_year: int) -> None:
     """Write the evidence table and, beside it, its source, year and input row count.
 
@@ -59,7 +53,7 @@ def load_evidence(spark: SparkSession, path: str) -> tuple[DataFrame, bool]:
     A missing table reads as an empty table with the declared schema, which
     every consumer treats as 'layer unavailable'.
     """
-    if not _exists(spark, f"{path}/table"):
+    if not exists(spark, f"{path}/table"):
         return spark.createDataFrame([], EVIDENCE_SCHEMA), False
     return spark.read.schema(EVIDENCE_SCHEMA).parquet(f"{path}/table"), True
 
@@ -73,6 +67,6 @@ def append_predictions(rows: DataFrame, path: str) -> None:
     """
     fields = [field.split(" ") for field in LOG_SCHEMA.split(", ")]
     new = rows.select(*(F.col(name).cast(kind).alias(name) for name, kind in fields))
-    if _exists(rows.sparkSession, path):
+    if exists(rows.sparkSession, path):
         new = new.join(rows.sparkSession.read.schema(LOG_SCHEMA).parquet(path).select("id"), "id", "left_anti")
     new.write.mode("append").parquet(path)
