@@ -1,17 +1,22 @@
-"""Main text of web pages by deducing each host's page template.
-
-Pages of one host are made from one or more templates. A token is an element that
-holds other content, with its place in the page. A token belongs to the template's
-frame if its own text is the same on every page that has it, or lies mostly in
-links. All other tokens are slots, which hold what the page itself says. Texts are
-compared by the smallest and largest checksum over all pages, in any order, so a
-host's pages never meet in one task.
-
-The text of a page is its article or main element, whole, without furniture
-inside it. Pages without one give all their slots, in page order. A page whose
-largest text counts as frame is a copy of others and keeps all its text, as do
-pages that share their tokens with too few others. Null and empty pages give an
-empty text; null urls form one host.
+"""Main text of web pages by deducing each host's page templates.
+
+The tokens of a page are its boxes (elements that hold other content, with their
+place in the page) and what each box says. Every token has an occurrence vector:
+how often it stands on each page of the host. Tokens with equal vectors form an
+equivalence class. A class is valid if at least MIN_PAGES different pages have it,
+it holds a box, and its boxes come in one order on all of them. Boxes are elements,
+so valid classes nest by themselves. Together they are the host's templates, one
+for each layout. A text whose class is valid belongs to the template; every other
+text fills a slot. Vectors are compared by digests that add up in any order, so the
+pages of a host never meet in one task, and a page is only sent its own boxes.
+
+The main text lies in the article or main element, or plain box, whose slots hold
+most text outside links. All slots of that part are given, in page order. Menus,
+footers, forms, adverts and reader comments in it are left out, and, where there is
+no article or main element, boxes that hold mostly links on the host's pages. Pages
+whose whole text belongs to the template are copies of others and keep it. Null and
+empty pages give an empty text; null urls form one host. Repeated rows count once in
+the template and each get their text.
 """
 
 from __future__ import annotations
@@ -21,6 +26,7 @@ import html
 import re
 import zlib
 from collections import Counter
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,109 +37,159 @@ from tarmac.llm.tables import stored
 MIN_PAGES = 3  # pages that show a template
 
 _SKIPPED = ("script", "style", "noscript", "template", "svg", "iframe", "object", "select", "button", "textarea", "title")
+# Attributes as browsers read them: a quote only counts at the start of a value.
+_VALUE = r"\"[^\"]*+\"|'[^']*+'|[^\s>]*+"
+_REST = rf"(?:[\s/]++|[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?>{_VALUE}))?+)*+"
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>" + "|".join(_SKIPPED) + r")(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>|(?P<text>[^<]+|<)",
+    r"<!--(?:-?>|.*?(?:--!?>|\Z))"
+    rf"|<(?P<raw>{'|'.join(_SKIPPED)})(?=[\s/>]){_REST}>.*?(?:</(?P=raw)(?=[\s/>])[^>]*>|\Z)"
+    rf"|<(?P<close>/?)(?P<name>[a-z][^\s/>]*+)(?P<rest>{_REST})(?:>|\Z)|<[!?/][^>]*>|(?P<text>[^<]+|<)",
     re.S | re.I)
+_ATTRIBUTE = re.compile(rf"([^\s/>][^\s/>=]*+)(?:\s*+=\s*+((?>{_VALUE})))?+")
 _HOLDERS = {"html", "body", "div", "section", "article", "main", "nav", "header", "footer", "aside", "form", "ul", "ol",
             "dl", "table", "tr", "td", "th", "figure", "blockquote", "details", "dialog", "menu", "fieldset", "head"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "mark",
            "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
-_FURNITURE = {"nav", "footer", "aside", "form", "menu", "dialog", "head", "fieldset"}
-_MARKED = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?([^"'>]*)""", re.I)
-_FURNITURE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|nav\w*|menu\w*|breadcrumbs?|sidebar|side|aside|footer|cookies?|consent"
-    r"|notices?|alert|popup|modal|newsletter|subscribe|signup|login|search|comments?|replies|discussion|disqus|respond"
-    r"|related|share|social|widget|complementary|contentinfo|navigation)(?:$|[\s_-])", re.I)
+_FURNITURE = {"nav", "footer", "aside", "menu", "dialog", "head", "fieldset"}
+# Names of boxes whose text differs from page to page without being the page's own.
+_NAMED = re.compile(
+    r"(?:^|\s)(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|newsletter|subscribe|comments?|replies|disqus|respond"
+    r"|related|share|social|sidebar|footer|nav\w*|menu|breadcrumbs?|complementary|contentinfo)(?=$|[\s_-])"
+    r"|[_-](?:ads?|advert\w*|banner|cookies|newsletter|comments|sidebar|footer|nav\w*|menu|breadcrumbs?)(?=$|\s)", re.I)
+_FORM, _BY_NAME, _BY_ELEMENT = 1, 2, 3  # how surely a box is furniture; 0: it is not
+
+
+class Box(NamedTuple):
+    element: str = ""
+    path: int = 0     # digest of the elements and names around it, which tells it apart at its host
+    furniture: int = 0
+    region: int = 0   # path of the outermost article or main element around it
+    article: int = 0  # path of the outermost article element around it
+
+    def inner(self, element: str, rest: str) -> Box:
+        """The box that an opening tag starts inside this one."""
+        marks = " ".join(value.strip("\"'") for name, value in _ATTRIBUTE.findall(rest) if name.lower() in ("class", "id", "role"))
+        place = f"{self.path}/{element}.{re.sub(r'[0-9]+', '0', marks)}".encode("utf-8", "replace")
+        path = int.from_bytes(hashlib.md5(place).digest()[:8], "little", signed=True)
+        own, outer = 0, self.furniture
+        if element in _FURNITURE or element == "header" and not self.region:
+            own = _BY_ELEMENT
+        elif element == "form":
+            own = _FORM
+        elif element not in ("html", "body", "article", "main") and _NAMED.search(marks):
+            own = _BY_NAME
+        if element == "main" and outer <= _BY_NAME or element == "article" and outer == _FORM:
+            outer = 0  # what surrounds the article is no furniture
+        return Box(element, path, max(own, outer), self.region or (path if element in ("article", "main") else 0),
+                   self.article or (path if element == "article" else 0))
 
 
 def blocks(page: str):
-    """``(path, text, linked)`` of each run of text; path parts of page furniture start with ``!``."""
-    path: list[tuple[str, str]] = []
-    linked = 0
+    """``(box, text, linked)`` of each run of text."""
+    boxes, opened, linked = [Box()], Counter(), False
     for token in _TOKEN.finditer(page):
         if token["text"]:
-            yield path, html.unescape(token["text"]), linked > 0
+            yield boxes[-1], html.unescape(token["text"]), linked
         elif token["name"]:
             name = token["name"].lower()
             if name == "a":
-                linked = 0 if token["close"] else 1
+                linked = not token["close"]
             if name not in _INLINE:
-                yield path, " ", False
+                yield boxes[-1], " ", False
             if name not in _HOLDERS:
                 continue
-            if token["close"]:
-                at = next((i for i in range(len(path) - 1, -1, -1) if path[i][0] == name), None)
-                path = path if at is None else path[:at]
-            elif not token["rest"].endswith("/"):
-                marks = " ".join(_MARKED.findall(token["rest"]))
-                inside = any(p[0] in ("article", "main") for p in path)
-                furniture = name in _FURNITURE or name == "header" and not inside or (
-                    name not in ("html", "body", "article", "main") and _FURNITURE_WORDS.search(marks))
-                path = [*path, (name, f"{'!' if furniture else ''}{name}.{re.sub(r'[0-9]+', '0', marks)}")]
-
-
-def _joined(path: list[tuple[str, str]]) -> str:
-    return "/".join(label for _, label in path)
+            if not token["close"]:
+                boxes.append(boxes[-1].inner(name, token["rest"]))
+                opened[name] += 1
+            while token["close"] and opened[name]:
+                last = boxes.pop().element
+                opened[last] -= 1
+                if last == name:
+                    break
 
 
 def _tokens(batches):
-    """Per page and token with text: a checksum of its own text, and the letters of it outside and inside links."""
+    """Per page and box with text: its place, how many runs of text it has, their checksum, and letters outside and inside links."""
+    names = ["host", "page", "box", "place", "times", "said", "letters", "linked"]
+    kinds = [pa.string(), pa.string(), *[pa.int64()] * 6]
     for batch in batches:
         rows = []
         for host, number, page in zip(*(batch.column(c).to_pylist() for c in ("host", "page", "html"))):
-            said, letters, linked = {}, Counter(), Counter()
-            for path, text, link in blocks(page or ""):
+            said, times, letters, linked = {}, Counter(), Counter(), Counter()
+            for box, text, link in blocks(page or ""):
                 if text := text.strip():
-                    token = _joined(path)
-                    said[token] = zlib.crc32(text.encode("utf-8", "replace"), said.get(token, 0))
-                    (linked if link else letters)[token] += len(text)
-            rows += [(host, number, token, crc, letters[token], linked[token]) for token, crc in said.items() if "!" not in token]
-        kinds = [pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [[]] * 6, kinds)],
-                                         ["host", "page", "token", "said", "letters", "linked"])
-
-
-def _key(token: str) -> bytes:
-    """A short key of a token, the same as in deduce_templates."""
-    return hashlib.md5(token.encode("utf-8", "replace")).digest()[:8]
+                    said[box.path] = zlib.crc32(text.encode("utf-8", "replace"), said.get(box.path, 0))
+                    times[box.path] += 1
+                    (linked if link else letters)[box.path] += len(text)
+            rows += [(host, number, path, place, times[path], crc, letters[path], linked[path])
+                     for place, (path, crc) in enumerate(said.items())]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*rows)) or [[]] * len(kinds), kinds)], names)
 
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
-    """``host`` and the keys of the tokens in its ``frame``, from ``host``, ``page`` and ``html``."""
-    tokens = pages.mapInArrow(_tokens, "host string, page long, token string, said long, letters long, linked long")
-    same = (F.min("said") == F.max("said")) & (F.min("page") < F.max("page"))
-    found = tokens.groupBy("host", "token").agg(
-        F.count("*").alias("pages"), (same | (F.sum("linked") > F.sum("letters"))).alias("framed"))
-    return found.where((F.col("pages") >= MIN_PAGES) & F.col("framed")).groupBy("host").agg(
-        F.collect_list(F.unhex(F.substring(F.md5(F.col("token").cast("binary")), 1, 16))).alias("frame"))
-
-
-def main_text(page: str | None, frame: list[bytes] | None) -> str:
-    """The text of the page's article, else all its text outside the template's frame."""
-    found = [(_joined(path), text, linked) for path, text, linked in blocks(page or "")]
+    """Per ``host`` and ``page``: its boxes whose text is in the template (``frame``) and those that hold ``links``.
+
+    ``pages`` has ``host``, ``page`` (a digest of the html) and ``html``.
+    """
+    tokens = stored(pages.mapInArrow(
+        _tokens, "host string, page string, box long, place long, times long, said long, letters long, linked long")
+        .dropDuplicates(["host", "page", "box"]), "page_tokens")
+    # Equal vectors have equal digests, whatever the order in which pages are added.
+    vector = F.struct(F.bit_xor(F.xxhash64("page", "times")).alias("a"), F.bit_xor(F.xxhash64("times", "page")).alias("b"))
+    boxes = tokens.groupBy("host", "box").agg(
+        vector.alias("vector"), F.count("*").alias("pages"), (F.sum("linked") > F.sum("letters")).alias("links")
+    ).where(F.col("pages") >= MIN_PAGES)
+    texts = tokens.groupBy("host", "box", "said").agg(vector.alias("vector"), F.count("*").alias("pages")).where(
+        F.col("pages") >= MIN_PAGES)
+    order = F.hash(F.transform(F.sort_array(F.collect_list(F.struct("place", "box"))), lambda x: x["box"]))
+    classes = (tokens.join(boxes.select("host", "box", "vector"), ["host", "box"])
+               .groupBy("host", "vector", "page").agg(order.alias("order"))
+               .groupBy("host", "vector").agg((F.min("order") == F.max("order")).alias("valid")).where("valid"))
+    framed = texts.join(classes, ["host", "vector"]).select("host", "box", "said", F.lit(True).alias("framed"))
+    return (tokens.select("host", "page", "box", "said")
+            .join(framed, ["host", "box", "said"], "left").join(boxes.select("host", "box", "links"), ["host", "box"], "left")
+            .where("framed OR links").groupBy("host", "page")
+            .agg(F.collect_list(F.when(F.col("framed"), F.col("box"))).alias("frame"),
+                 F.collect_list(F.when(F.col("links"), F.col("box"))).alias("links")))
+
+
+def main_text(page: str | None, frame: list[int] | None = None, links: list[int] | None = None) -> str:
+    """The text in the slots of the page's main part."""
+    found = list(blocks(page or ""))
     letters = Counter()
-    for path, text, linked in found:
-        if "!" not in path and text.strip():
-            letters[path] += 0 if linked else len(text.strip())
-    kept = {path for path in letters if re.search(r"(?:^|/)(?:article|main)\.", path)}
-    if not kept and letters:
-        known = set(frame or ())
-        slots = {path for path in letters if _key(path) not in known}
-        kept = slots if max(letters, key=letters.get) in slots else set(letters)
-    return " ".join("".join(text if path in kept else " " for path, text, _ in found).split())
+    for box, text, linked in found:
+        if text.strip():
+            letters[box] += 0 if linked else len(text.strip())
+    if not letters:
+        return ""
+    least = min(box.furniture for box in letters)
+    own = [box for box in letters if box.furniture == least]
+    frame, links = set(frame or ()), set(links or ())
+    slots = [box for box in own if box.path not in frame and (box.region or box.path not in links)]
+    filled = {box.region for box in slots}
+    slots += [box for box in own if box.region and box.region not in filled]  # a copied article
+    slots = slots or own
+    regions, articles = Counter(), Counter()
+    for box in slots:
+        regions[box.region] += letters[box]
+        articles[box.article] += letters[box]
+    # Plain boxes count singly, since many short ones make no story.
+    best = max(slots, key=lambda box: (regions[box.region] if box.region else letters[box], box.article != 0, articles[box.article]))
+    kept = {box for box in slots if box.region == best.region and box.article in (0, best.article)}
+    return " ".join("".join(text if box in kept else " " for box, text, _ in found).split())
 
 
 def extract_text(pages: DataFrame, url: str = "url", page: str = "html", carry: list[str] | None = None) -> DataFrame:
     """``row`` and the main ``text`` of every page."""
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url).cast("string"), F.lit("")), r"^(?:[a-zA-Z][\w+.-]*:)?//([^/?#]*)", 1))
-    rows = pages.select(F.struct(*(carry or ["*"])).alias("row"), host.alias("host"), F.col(page).cast("string").alias("html"))
-    templates = stored(deduce_templates(rows.select("host", F.xxhash64("html").alias("page"), "html")), "page_templates")
+    rows = pages.select(F.struct(*(carry or ["*"])).alias("row"), host.alias("host"),
+                        F.md5(F.col(page).cast("string").cast("binary")).alias("page"), F.col(page).cast("string").alias("html"))
+    templates = stored(deduce_templates(rows.select("host", "page", "html")), "page_templates")
 
     def extract(batches):
         for batch in batches:
-            texts = [main_text(p, s) for p, s in zip(batch.column("html").to_pylist(), batch.column("frame").to_pylist())]
+            texts = [main_text(*x) for x in zip(*(batch.column(c).to_pylist() for c in ("html", "frame", "links")))]
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(texts, pa.string())], ["row", "text"])
 
-    joined = rows.join(templates, "host", "left").select("row", "html", "frame")
+    joined = rows.join(templates, ["host", "page"], "left").select("row", "html", "frame", "links")
     return joined.mapInArrow(extract, joined.select("row", F.lit(None).cast("string").alias("text")).schema)

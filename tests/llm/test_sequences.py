@@ -150,6 +150,34 @@ def test_main_text_keeps_every_slot(spark):
         assert texts[i] == f"T{number} Lead {number}. A long body number {number}."
 
 
+@pytest.mark.parametrize("body, text", [
+    ("<div class='content-sidebar-wrap'><main><article>A <div class=market-share>share of</div> it</article></main></div>", "A share of it"),
+    ("<article class=teaser>Short bit</article><div id=x>A long story in a plain box</div>", "A long story in a plain box"),
+    ("<article><p class=\"a\"\">One<p title=it's>Two</p><p>It's three</p></article>", "One Two It's three"),
+    ("<article>Story<section class=comments><article>A comment, longer than it</article></section></article>", "Story"),
+    ("<form id=all><div>Page inside a form</div></form>", "Page inside a form"),
+    ("<main><h1>Title</h1><article>Body</article></main>", "Title Body"),
+    ("<div>" * 50_000 + "deep", "deep"),
+])
+def test_main_text_of_single_pages(body, text):
+    """Made-up layouts, without a template to lean on."""
+    assert pages.main_text(f"<html><body class=has-sidebar><nav><a href=/>Home</a></nav>{body}") == text
+
+
+def test_templates_are_classes_of_equal_occurrence(spark):
+    """Made-up pages of one host in two layouts, whose shared box says one thing in each."""
+    rows = [(i, "https://one.example/", f"<div class=top>{'News desk' if i % 2 else 'Sports desk'}</div>"
+             + (f"<div class=news>Report {i}</div>" if i % 2 else f"<div class=score>Match {i}</div><div class=odds>Bet now</div>"))
+            for i in range(12)]
+    rows += [(20 + i, "https://two.example/", f"<article>Story {i}<h2>Sources</h2><div class=tail>Tell your friends</div></article>")
+             for i in range(4)]
+    found = pages.extract_text(spark.createDataFrame(rows * 2, "page_id int, url string, html string"))
+    texts = {r["row"]["page_id"]: r["text"] for r in found.collect()}
+    assert (texts[3], texts[4], texts[21]) == ("Report 3", "Match 4", "Story 1 Sources")
+    empty = pages.extract_text(spark.createDataFrame([], "page_id int, url string, html string, text string, frame int, host int"))
+    assert empty.count() == 0
+
+
 def test_rare_layouts_of_large_hosts_have_a_template(spark):
     """Made-up pages: four of one layout at a host with two hundred of another."""
     rows = [(i, f"https://one.example/{i}", page(i, f"<div id=text>Story {i}</div>")) for i in range(200)]
