@@ -111,13 +111,13 @@ def blocks(page: str):
 def _tokens(batches):
     """Per page and box with text: its place, how many runs of text it has, their checksum, and letters outside and inside links."""
     names = ["host", "page", "box", "place", "times", "said", "letters", "linked"]
-    kinds = [pa.string(), pa.string(), *[pa.int64()] * 6]
+    kinds = [pa.string(), pa.binary(), *[pa.int64()] * 6]
     for batch in batches:
         rows = []
         for host, number, page in zip(*(batch.column(c).to_pylist() for c in ("host", "page", "html"))):
             said, times, letters, linked = {}, Counter(), Counter(), Counter()
             for box, text, link in blocks(page or ""):
-                if text := text.strip():
+                if box.furniture < _BY_ELEMENT and (text := text.strip()):  # menus and footers go in any case
                     said[box.path] = zlib.crc32(text.encode("utf-8", "replace"), said.get(box.path, 0))
                     times[box.path] += 1
                     (linked if link else letters)[box.path] += len(text)
@@ -132,7 +132,7 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     ``pages`` has ``host``, ``page`` (a digest of the html) and ``html``.
     """
     tokens = stored(pages.mapInArrow(
-        _tokens, "host string, page string, box long, place long, times long, said long, letters long, linked long")
+        _tokens, "host string, page binary, box long, place long, times long, said long, letters long, linked long")
         .dropDuplicates(["host", "page", "box"]), "page_tokens")
     # Equal vectors have equal digests, whatever the order in which pages are added.
     vector = F.struct(F.bit_xor(F.xxhash64("page", "times")).alias("a"), F.bit_xor(F.xxhash64("times", "page")).alias("b"))
@@ -183,7 +183,7 @@ def extract_text(pages: DataFrame, url: str = "url", page: str = "html", carry:
     """``row`` and the main ``text`` of every page."""
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url).cast("string"), F.lit("")), r"^(?:[a-zA-Z][\w+.-]*:)?//([^/?#]*)", 1))
     rows = pages.select(F.struct(*(carry or ["*"])).alias("row"), host.alias("host"),
-                        F.md5(F.col(page).cast("string").cast("binary")).alias("page"), F.col(page).cast("string").alias("html"))
+                        F.unhex(F.md5(F.col(page).cast("string").cast("binary"))).alias("page"), F.col(page).cast("string").alias("html"))
     templates = stored(deduce_templates(rows.select("host", "page", "html")), "page_templates")
 
     def extract(batches):
