@@ -4,6 +4,7 @@ All ways to cut a word into vocabulary pieces form a lattice. A forward pass
 sums their probabilities, and each occurrence of a word draws one path backwards
 from its end, piece by piece, in proportion to those sums. The draws depend on
 the row's key and the word's place alone, so a row is always cut the same way.
+Words of any length are one lattice; the sums of long ones are kept as logarithms.
 
 A piece's probability falls with its rank in the vocabulary. Characters without
 a piece, and the vocabulary's own space mark where a text holds it, are written
@@ -22,8 +23,7 @@ from pyspark.sql import functions as F
 from tarmac.llm import words as W
 
 SPACE = "▁"
-REST = "\x01"           # marks the continuation of a very long word
-LONGEST = 48            # letters of a word that are cut as one lattice
+LONG = 48               # letters beyond which a word's sums could leave the range of a double
 NEVER = 0x110000        # stands where no piece may match
 SLICE = 1 << 20         # bytes of text cut at once
 DECODED = 1 << 20       # piece ids spelled at once
@@ -104,17 +104,10 @@ class Pieces:
         lists = pc.split_pattern(pc.fill_null(texts, ""), " ")
         offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(lists).to_numpy(False))]).astype(np.int64)
         units = pc.binary_join_element_wise(pa.scalar(SPACE), lists.flatten(), "")
-        long = pc.utf8_length(units).to_numpy(False) > LONGEST
-        if long.any():
-            cut = [[u] if not big else [u[:LONGEST], *(REST + u[i : i + LONGEST] for i in range(LONGEST, len(u), LONGEST))]
-                   for u, big in zip(units.to_pylist(), long)]
-            offsets = np.concatenate([[0], np.cumsum([len(c) for c in cut])])[offsets]
-            units = pa.array([u for c in cut for u in c], pa.string())
         coded = units.dictionary_encode()
         unit = coded.indices.to_numpy(False).astype(np.int64)
         letters, starts, sizes, found = self._lattice(coded.dictionary)
-        first = starts + (letters[starts] == ord(REST))
-        first = np.where((sizes > 1) | (letters[starts] == ord(SPACE)), first, starts)
+        long = sizes > LONG
 
         # Characters without a piece get numbers beyond the vocabulary.
         bare = np.flatnonzero(found[0] < 0)
@@ -125,13 +118,14 @@ class Pieces:
         # Every piece adds its start's sum to its end, in order of the letters before its end.
         inside = found >= 0
         inside[:, starts + sizes] = False
+        inside[:, np.repeat(long, sizes + 1)] = False
         length, begin = np.nonzero(inside)
         end = begin + length + 1
         depth = (end - np.repeat(starts, sizes + 1)[begin]).astype(np.int16)
         order = np.argsort(depth, kind="stable")
         begin, end, weight = begin[order], end[order], chance[found[length, begin]][order]
         ahead = np.zeros(len(letters))
-        ahead[first] = 1
+        ahead[starts] = 1
         bounds = np.cumsum(np.bincount(depth, minlength=1))
         for a, b in zip(bounds[:-1], bounds[1:]):
             np.add.at(ahead, end[a:b], ahead[begin[a:b]] * weight[a:b])
@@ -139,8 +133,9 @@ class Pieces:
 
         doc = np.repeat(np.arange(len(texts)), np.diff(offsets))
         seed = W.mix(keys[doc] + np.arange(len(unit), dtype=np.uint64) - offsets[:-1].astype(np.uint64)[doc])
-        node, low, who = (starts + sizes)[unit], first[unit], np.arange(len(unit))
-        drawn, step = [], 0
+        who = np.flatnonzero(~long[unit])
+        node, low = (starts + sizes)[unit[who]], starts[unit[who]]
+        drawn, step = self._sample_long(unit, long, starts, sizes, found, chance, seed), 0
         while len(who):
             step += 1
             dice = (W.mix(seed[who] + np.uint64(step)) >> np.uint64(11)) / float(1 << 53)
@@ -163,7 +158,7 @@ class Pieces:
             left = node > low
             node, low, who = node[left], low[left], who[left]
         who, node, piece = (np.concatenate(x) for x in zip(*drawn)) if drawn else (np.zeros(0, np.int64),) * 3
-        order = np.argsort((who << 7) | (node - starts[unit[who]]), kind="stable")
+        order = np.argsort((who << 32) | (node - starts[unit[who]]), kind="stable")
         who, piece = who[order], piece[order]
         if len(odd) and (piece > self.size).any():
             spelled = [self.of_byte[list(chr(int(c)).encode())] for c in odd]
@@ -181,6 +176,41 @@ class Pieces:
         return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(piece.astype(np.int32)),
                                         mask=pc.is_null(texts) if texts.null_count else None)
 
+    def _sample_long(self, unit, long, starts, sizes, found, chance, seed) -> list[tuple[np.ndarray, ...]]:
+        """Word number, start and piece of the paths drawn for long words."""
+        drawn, lengths = [], np.arange(self.longest)
+        with np.errstate(divide="ignore"):
+            logs = np.log(chance)
+        own = np.flatnonzero(long[unit])
+        own = own[np.argsort(unit[own], kind="stable")]
+        last = -1
+        for who in own:
+            start, size = starts[unit[who]], sizes[unit[who]]
+
+            def ways(end: int) -> tuple[np.ndarray, np.ndarray]:
+                """The pieces that end there, and the logarithm of all paths through each."""
+                back = lengths[:end]
+                pieces = found[back, start + end - 1 - back]
+                return pieces, ahead[end - 1 - back] + logs[pieces]
+
+            if unit[who] != last:
+                last, ahead = unit[who], np.zeros(size + 1)
+                for end in range(1, size + 1):
+                    _, sums = ways(end)
+                    top = sums.max()
+                    ahead[end] = top + np.log(np.exp(sums - top).sum())
+            dice = (W.mix(seed[who] + np.arange(1, size + 1, dtype=np.uint64)) >> np.uint64(11)) / float(1 << 53)
+            end, begins, taken = int(size), [], []
+            while end:
+                pieces, sums = ways(end)
+                parts = np.cumsum(np.exp(sums - ahead[end]))
+                pick = int(np.searchsorted(parts, dice[len(taken)] * parts[-1], "right"))
+                end -= pick + 1
+                begins.append(start + end)
+                taken.append(pieces[pick])
+            drawn.append((np.full(len(taken), who), np.array(begins), np.array(taken)))
+        return drawn
+
     def decode(self, ids: pa.Array) -> pa.Array:
         """The text of each list of piece ids."""
         ends, texts, start = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(False).astype(np.int64)), [], 0

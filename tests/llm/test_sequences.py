@@ -118,6 +118,38 @@ def test_neighbours_against_brute_force(spark):
     assert hits >= 0.9 * 5 * len(queries)
 
 
+@pytest.mark.parametrize("long", [48, 0])
+def test_sampled_pieces_follow_the_lattice(tokenizers, monkeypatch, long):
+    """All cuts of a short word come up as often as their pieces' chances say, with sums kept either way."""
+    monkeypatch.setattr(pieces, "LONG", long)
+    model = pieces.Pieces(f"{tokenizers}/piece_bpe_32k.model")
+    chance = {bytes(s): c for s, c in zip(model.spelling.to_pylist(), model.chance) if c}
+
+    def cuts(word):
+        if not word:
+            yield (), 1.0
+        for n in range(1, len(word) + 1):
+            if word[:n] in chance:
+                yield from (((word[:n], *rest), chance[word[:n]] * p) for rest, p in cuts(word[n:]))
+
+    want = dict(cuts(b" then"))
+    drawn = model.sample(pa.array(["then"] * 20_000), np.arange(20_000, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    spelled = [tuple(model.spelling[i].as_py() for i in ids) for ids in drawn.to_pylist()]
+    for cut, weight in want.items():
+        assert abs(spelled.count(cut) / len(spelled) - weight / sum(want.values())) < 0.02
+    assert set(spelled) <= set(want)
+
+
+def test_long_words_are_one_lattice(tokenizers):
+    """Made-up text without spaces, with letters that have no piece."""
+    model = pieces.Pieces(f"{tokenizers}/piece_bpe_32k.model")
+    texts = pa.array(["information" * 900 + "▁\U0001f9ff", "a " + "日本" * 40, "x" * 49, None, ""])
+    ids = model.sample(texts, np.arange(5, dtype=np.uint64))
+    assert model.decode(ids).to_pylist() == texts.to_pylist()
+    ends = np.cumsum([len(model.spelling[i].as_py()) for i in ids[0].as_py()])
+    assert not set(range(48, 9000, 48)) <= set(ends.tolist())
+
+
 def page(title, body, extra=""):
     return (f"<html><head><title>{title}</title><script>if (a < b) '</p>'</script></head><body><nav><a href=/>Home</a></nav>"
             f"<div class='ad banner'>Buy {title}</div>{body}{extra}<footer>&copy; us</footer></body></html>")
