@@ -33,10 +33,11 @@ COMMON = 150_000        # most frequent words, whose counts every task holds
 OWN_CLASS = 1_500       # of those, words that are classes of their own
 ENDINGS = 1_024         # classes of the other words, by their last letters
 CLASSES = 1 + OWN_CLASS + ENDINGS   # class 0 is the end token
-FIRST_TEXTS = 2_000     # texts that set the first states
+FIRST_TEXTS = 2_000     # texts of which a part sets the first states
+FIRST_TOKENS = 512      # tokens of such a part
 FIRST_ROUNDS = 15
 ROUNDS = 3
-STRETCH = 128           # training sequences are cut into stretches of this many tokens
+STRETCH = 128           # tokens of a sequence that are trained on at once
 
 
 @dataclass
@@ -90,18 +91,26 @@ def log_likelihood(machine: Machine, classes: np.ndarray, starts: np.ndarray) ->
 
 
 def expected_counts(machine: Machine, classes: np.ndarray, starts: np.ndarray, into: Expected) -> None:
-    """Add the expected starts, steps and emissions of the sequences (forward and backward pass)."""
+    """Add the expected starts, steps and emissions of the sequences (forward and backward pass).
+
+    Long sequences are taken in stretches. Each later stretch starts from the last
+    token of the one before, so the step between them counts, and that token once.
+    """
     begins = np.concatenate([np.arange(a, b, STRETCH) for a, b in zip(starts[:-1], starts[1:])] or [starts[:0]])
     ends = np.concatenate([np.append(np.arange(a + STRETCH, b, STRETCH), b) for a, b in zip(starts[:-1], starts[1:])] or [starts[:0]])
+    later = ~np.isin(begins, starts[:-1])
+    begins = begins - later
     order = np.argsort(begins - ends, kind="stable")
     steps, emits, first = (x.astype(np.float32) for x in (machine.steps, machine.emits, machine.start))
+    anywhere = np.linalg.matrix_power(machine.steps, 1024)[0].astype(np.float32)  # states far from a start
     for own in np.split(order, range(4096, len(order), 4096)):
+        inside = later[own, None]
         at, size = begins[own], (ends - begins)[own]
         active = len(size) - np.searchsorted(size[::-1], np.arange(1, size[0] + 1), "left") if len(size) else []
         forward, scales, seen = [], [], []
         for t, n in enumerate(active):
             seen.append(classes[at[:n] + t])
-            state = (np.broadcast_to(first, (n, STATES)) if t == 0 else forward[-1][:n] @ steps) * emits[seen[-1]]
+            state = (np.where(inside, anywhere, first) if t == 0 else forward[-1][:n] @ steps) * emits[seen[-1]]
             scales.append(state.sum(axis=1, keepdims=True))
             forward.append(state / scales[-1])
         back = np.ones((0, STATES), dtype=np.float32)
@@ -114,6 +123,7 @@ def expected_counts(machine: Machine, classes: np.ndarray, starts: np.ndarray, i
             back = np.concatenate([back, np.ones((active[t] - len(back), STATES), dtype=np.float32)])
             shares.append(forward[t] * back)
         if shares:
+            shares[-1] = shares[-1] * ~inside
             into.start += shares[-1].sum(axis=0)
             share, seen = np.concatenate(shares[::-1]), np.concatenate(seen)
             for k in range(STATES):
@@ -197,8 +207,13 @@ def learn_language(texts: DataFrame) -> LanguageModel:
     n[0], words[0] = texts_seen, min(1, texts_seen)
     share = (n + 1) / (n + 1).sum()
 
-    sample = [np.frombuffer(r["classes"], np.uint16).astype(np.int64)
-              for r in rows.where(F.octet_length("classes") < 4 * STRETCH * 2).limit(FIRST_TEXTS).collect()]
+    # A part of each of the FIRST_TEXTS different texts with the smallest hashes.
+    mark, size = F.xxhash64("classes"), 2 * FIRST_TOKENS
+    last = rows.select(mark.alias("mark")).distinct().orderBy("mark").limit(FIRST_TEXTS).agg(F.max("mark")).first()[0]
+    part = F.pmod(mark, F.greatest(F.lit(1), F.ceil(F.octet_length("classes") / size)))
+    sample = [np.frombuffer(r["part"], np.uint16).astype(np.int64) for r in rows.where(mark <= F.lit(last)).select(
+        mark.alias("mark"), F.substring("classes", (part * size + 1).cast("int"), size).alias("part"))
+        .dropDuplicates(["mark"]).orderBy("mark").collect()]
     machine = _first_machine(sample, share)
 
     for _ in range(ROUNDS):

@@ -163,6 +163,34 @@ def test_language_model_counts_and_forward_recursion(spark, docs, rows):
     assert markov.log_likelihood(machine, classes, np.array([0, 3]))[0] == pytest.approx(np.log(paths))
 
 
+def test_expected_counts_equal_the_sum_over_all_paths(monkeypatch):
+    """A random machine on made-up sequences, whole and in stretches of two tokens."""
+    random = np.random.default_rng(5)
+    draw = lambda *shape: random.uniform(0.1, 1, shape)
+    start, steps, emits = draw(markov.STATES), draw(markov.STATES, markov.STATES), draw(markov.CLASSES, markov.STATES)
+    machine = markov.Machine(start / start.sum(), steps / steps.sum(axis=1, keepdims=True), emits / emits.sum(axis=0))
+    classes = np.array([5, 9, 5])
+    want, total = markov.Expected.none(), 0.0
+    for path in np.ndindex(*[markov.STATES] * 3):
+        chance = machine.start[path[0]] * np.prod([machine.steps[a, b] for a, b in zip(path, path[1:])]) * np.prod(
+            machine.emits[classes, path])
+        total += chance
+        want.start[path[0]] += chance
+        for a, b in zip(path, path[1:]):
+            want.steps[a, b] += chance
+        for c, state in zip(classes, path):
+            want.emits[c, state] += chance
+    found = markov.Expected.none()
+    markov.expected_counts(machine, classes, np.array([0, 3]), found)
+    for name in ("start", "steps", "emits"):
+        assert np.allclose(getattr(found, name), getattr(want, name) / total, atol=1e-4)
+
+    monkeypatch.setattr(markov, "STRETCH", 2)
+    found = markov.Expected.none()
+    markov.expected_counts(machine, np.array([5, 9, 5, 7, 0, 3, 0]), np.array([0, 5, 7]), found)
+    assert [round(float(x.sum()), 3) for x in (found.start, found.steps, found.emits)] == [2, 5, 7]
+
+
 def test_licenses_match_whatever_the_layout(spark):
     mit = licenses.KNOWN["MIT"]
     rows = [(1, "Copyright (c) 2020 Someone Invented\n\n" + mit.upper()), (2, mit.replace(" ", "\n  ").replace(",", "")),
