@@ -34,7 +34,7 @@ OWN_CLASS = 1_500       # of those, words that are classes of their own
 ENDINGS = 1_024         # classes of the other words, by their last letters
 CLASSES = 1 + OWN_CLASS + ENDINGS   # class 0 is the end token
 FIRST_TEXTS = 2_000     # texts of which a part sets the first states
-FIRST_TOKENS = 512      # tokens of such a part
+FIRST_TOKENS = 128      # tokens of such a part
 FIRST_ROUNDS = 15
 ROUNDS = 3
 STRETCH = 128           # tokens of a sequence that are trained on at once
