@@ -44,6 +44,19 @@ def test_forest_finds_planted_signal(spark):
     assert auc > 0.95
 
 
+def test_forest_input_is_dealt_by_its_size(spark, monkeypatch):
+    rows = spark.range(3000).select(
+        F.format_string("C%d", F.col("id") % 3).alias("carrier"), F.format_string("A%d", F.col("id") % 500).alias("airport"),
+        (F.col("id") % 12 + 1).cast("int").alias("month"), F.col("id").cast("double").alias("arr_flights"), (F.col("id") % 2).cast("int").alias("is_delay_heavy"))
+    assert M.forest_partitions(rows, M.MONTHLY_CATEGORICAL, M.MONTHLY_NUMERIC, 2) == M.TRAINING_PARTITIONS
+    monkeypatch.setattr(M, "MAX_TASK_NUMBERS", 12_000)
+    dealt = []
+    monkeypatch.setattr(M, "dealt", lambda df, *n, deal=M.dealt: dealt.append(deal(df, *n)) or dealt[-1])
+    M.train_monthly_model(rows, num_trees=2, max_depth=2)
+    sizes = [r["count"] for r in dealt[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) * 507 < 2 * 12_000 and sum(sizes) == 3000
+
+
 def test_class_weights_balance(spark):
     df = spark.createDataFrame([(1,)] * 30 + [(0,)] * 10, "y int")
     got = {r.y: (r.rows, r.weight) for r in M.balance_classes(df, "y").collect()}
