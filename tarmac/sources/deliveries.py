@@ -11,6 +11,7 @@ column's type. It never loads; its text is kept in a table of its own.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,18 @@ def _in_header_order(spark: SparkSession, path: str, schema: StructType) -> Stru
     return StructType([schema[c] if c in schema.names else StructField(c, StringType()) for c in header])
 
 
+@contextmanager
+def _both_files_open(spark: SparkSession):
+    """Let a task write loaded and broken records side by side, instead of sorting all of them by outcome first."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "2")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def load_delivery(spark: SparkSession, path: str, name: str, folder: str, multi_line: bool = True) -> tuple[DataFrame, DataFrame]:
     """Load a delivery as table ``name`` of ``folder``, in one pass; returns the table and its broken records.
 
@@ -49,7 +62,8 @@ def load_delivery(spark: SparkSession, path: str, name: str, folder: str, multi_
         mode="PERMISSIVE", columnNameOfCorruptRecord=_RECORD).csv(path)
     aside = f"{folder.rstrip('/')}/loading-{uuid.uuid4().hex}"
     outcome = F.when(F.col(_RECORD).isNull(), "loaded").otherwise("broken")
-    raw.select(*schema.names, _RECORD, outcome.alias("outcome")).write.partitionBy("outcome").parquet(aside)
+    with _both_files_open(spark):
+        raw.select(*schema.names, _RECORD, outcome.alias("outcome")).write.partitionBy("outcome").parquet(aside)
     tables = []
     for part, table, columns in (("loaded", name, schema), ("broken", f"{name}_broken", StructType([StructField(_RECORD, StringType())]))):
         source, target = f"{aside}/outcome={part}", table_path(folder, table)

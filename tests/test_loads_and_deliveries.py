@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tarmac.operators import flights as FL
@@ -74,6 +75,18 @@ def test_deliveries_load_by_header_and_set_broken_records_aside(spark, tmp_path)
         deliveries.load_delivery(spark, str(landing), "delay_causes", str(tmp_path / "others"))
 
 
+def test_a_delivery_is_written_without_sorting_it_first(spark, tmp_path, monkeypatch):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"  # with two, Spark plans no sort by outcome
+    before, seen = spark.conf.get(setting), []
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *args, **more: seen.append(spark.conf.get(setting)) or write(*args, **more))
+    landing = tmp_path / "delay_causes.csv"
+    landing.write_text(CSV.format(rest=",".join(T.DELAY_MEASURES), values=",".join(["1.5"] * len(T.DELAY_MEASURES))), encoding="utf-8")
+    loaded, broken = deliveries.load_delivery(spark, str(landing), "delay_causes", str(tmp_path / "tables"))
+    assert (seen, spark.conf.get(setting)) == (["2"], before)
+    assert (loaded.count(), broken.count()) == (2, 2)
+
+
 def test_rows_without_a_time_are_kept(spark):
     """Made-up rows whose time is missing."""
     body = '[{"icaoId":"KAAA","reportTime":"2024-07-01T11:00:00Z","wspd":5}]'
