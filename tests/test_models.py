@@ -82,3 +82,22 @@ def test_departure_feature_names(spark, sf01):
     assert len(names) == model.stages[-1].numFeatures
     top = M.top_features(spark, model, k=5).collect()
     assert [r.rank for r in top] == [1, 2, 3, 4, 5]
+
+
+def test_departures_are_split_and_scored_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(1000).select(
+        *[F.format_string("%s%d", F.lit(c[0]), F.col("id") % 7).alias(c) for c in M.DEPARTURE_CATEGORICAL],
+        *[(F.col("id") % 11 + i).cast("double").alias(c) for i, c in enumerate(M.DEPARTURE_NUMERIC)], (F.col("id") % 3 == 0).cast("int").alias("delayed"))
+    split = M.split_stratified(rows.mapInArrow(counted, rows.schema), "delayed")
+    assert seen.value == 1000
+    model = M.train_departure_baseline(split.where("split = 'train'"), max_iter=5)
+    assert seen.value == 3000  # counted, then read into memory
+    metrics = jobs._metrics(model, split, "delayed", M.DEPARTURE_NUMERIC).first()
+    assert seen.value == 5000 and metrics.train_rows + metrics.test_rows == 1000
