@@ -101,3 +101,19 @@ def test_departures_are_split_and_scored_once(spark):
     assert seen.value == 3000  # counted, then read into memory
     metrics = jobs._metrics(model, split, "delayed", M.DEPARTURE_NUMERIC).first()
     assert seen.value == 5000 and metrics.train_rows + metrics.test_rows == 1000
+
+
+def test_metrics_score_equal_departures_once(spark, monkeypatch):
+    rows = spark.range(3000).select(
+        *[F.format_string("%s%d", F.lit(c[0]), F.col("id") % 5).alias(c) for c in M.DEPARTURE_CATEGORICAL],
+        *[(F.col("id") % 10 + i).cast("int").alias(c) for i, c in enumerate(M.DEPARTURE_NUMERIC)],
+        (F.col("id") % 30 < F.col("id") % 10 * 3).cast("int").alias("delayed"),
+        F.when(F.col("id") < 2000, "train").otherwise("test").alias("split"))
+    model = M.train_departure_forest(rows.where("split = 'train'"), num_trees=3, max_depth=3)
+    plain = M.evaluate(M.score(model, rows.where("split = 'test'"), M.DEPARTURE_NUMERIC), "delayed", "probability_1", "prediction").first()
+    scored = []
+    monkeypatch.setattr(M, "score", lambda m, df, *a, real=M.score: scored.append(df.count()) or real(m, df, *a))
+    got = jobs._metrics(model, rows, "delayed", M.DEPARTURE_NUMERIC).first()
+    assert scored == [10]
+    assert (got.train_rows, got.test_rows) == (2000, 1000) and plain.rows == 1000
+    assert abs(got.accuracy - plain.accuracy) < 1e-12 and abs(got.roc_auc - plain.roc_auc) < 1e-12
